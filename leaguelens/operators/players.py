@@ -89,7 +89,9 @@ def points_by_pick(player_stats: DataFrame, draft_results: DataFrame) -> DataFra
 
 def pick_season_points(player_stats: DataFrame, draft_results: DataFrame) -> DataFrame:
     """Each pick that names a player, with the player's season points in its league (0.0 if none)."""
-    totals = player_stats.groupBy("league_key", "player_key").agg(F.sum("points").alias("season_points"))
+    # Rounded so that equal totals compare equal whatever order the sum ran in.
+    totals = player_stats.groupBy("league_key", "player_key").agg(
+        F.round(F.sum("points"), 6).alias("season_points"))
     return (picks(draft_results).select("league_key", "pick", "round", "player_key")
             .join(totals, ["league_key", "player_key"], "left")
             .withColumn("season_points", F.coalesce("season_points", F.lit(0.0))))
