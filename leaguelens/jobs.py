@@ -274,3 +274,101 @@ def league_season_summary(spark: SparkSession, root: str) -> DataFrame:
         pull_table(spark, root, "standings", []), pull_table(spark, root, "scores", []),
         pull_table(spark, root, "rosters", []), pull_table(spark, root, "player_stats", []),
         pull_table(spark, root, "draft_results", []))
+
+
+# ---------------------------------------------------------------- stored responses
+
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "payloads")
+
+
+def scan_xml_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.describe_payloads(_payloads(spark, root))
+
+
+def validate_payloads(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Classifies every response and writes those that are not ok to a quarantine table."""
+    from leaguelens.session import fresh_folder
+    from leaguelens.sources import payloads as PL
+    payloads = _payloads(spark, root)
+    classes = PL.classify_payloads(payloads)
+    target = quarantine_dir or fresh_folder(spark, "quarantine")
+    (payloads.join(classes.where(F.col("status") != "ok").select("payload_id", F.col("status").alias("reason")),
+                   "payload_id").write.mode("errorifexists").parquet(target))
+    return classes
+
+
+def latest_payloads(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.latest_payloads(_payloads(spark, root))
+
+
+def scan_teams(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_teams(_payloads(spark, root))
+
+
+def scan_standings(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_standings(_payloads(spark, root))
+
+
+def scan_scores(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_scores(_payloads(spark, root))
+
+
+def scan_rosters(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_rosters(_payloads(spark, root)).select(*PL.ROSTER_COLUMNS)
+
+
+def scan_stat_categories(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_stat_categories(_payloads(spark, root))
+
+
+def scan_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_player_stats(_payloads(spark, root))
+
+
+def scan_draft(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_draft(_payloads(spark, root))
+
+
+def scan_game_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.scan_game_catalog(_payloads(spark, root))
+
+
+def fn_bye_week(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    r = PL.scan_rosters(_payloads(spark, root))
+    return r.select("league_key", "week", F.col("manager_key").alias("team_key"), "player_key", "bye_text", "bye_week")
+
+
+def fn_eligible_positions(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    r = PL.scan_rosters(_payloads(spark, root))
+    return r.select("league_key", "week", F.col("manager_key").alias("team_key"), "player_key", "eligible_pos",
+                    F.size("eligible_pos").cast("int").alias("n"))
+
+
+def fn_numeric_casts(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.numeric_casts(_payloads(spark, root))
+
+
+def quarantine_bad_stats(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.sources import payloads as PL
+    return PL.quarantine_bad_stats(_payloads(spark, root))
+
+
+def parse_league_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the five league tables parsed from stored responses; returns rows per league and table."""
+    from leaguelens.session import fresh_folder
+    from leaguelens.sources import payloads as PL
+    return PL.write_league_tables(_payloads(spark, root), out_dir or fresh_folder(spark, "league-tables"))
