@@ -372,3 +372,26 @@ def parse_league_tables(spark: SparkSession, root: str, out_dir: str | None = No
     from leaguelens.session import fresh_folder
     from leaguelens.sources import payloads as PL
     return PL.write_league_tables(_payloads(spark, root), out_dir or fresh_folder(spark, "league-tables"))
+
+
+# ---------------------------------------------------------------- master table
+
+def master_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "rosters": pull_table(spark, root, "rosters"),
+        "player_stats": pull_table(spark, root, "player_stats"),
+        "standings": pull_table(spark, root, "standings"),
+        "scores": pull_table(spark, root, "scores"),
+        "draft_results": pull_table(spark, root, "draft_results"),
+        "stat_categories": pull_table(spark, root, "stat_categories"),
+    }
+
+
+def build_master(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.plans import master as M
+    return M.build_master(**master_inputs(spark, root))
+
+
+def agg_shape(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.plans import master as M
+    return M.shape(build_master(spark, root))
