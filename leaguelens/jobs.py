@@ -395,3 +395,23 @@ def build_master(spark: SparkSession, root: str) -> DataFrame:
 def agg_shape(spark: SparkSession, root: str) -> DataFrame:
     from leaguelens.plans import master as M
     return M.shape(build_master(spark, root))
+
+
+# ---------------------------------------------------------------- streams over stored responses
+
+def fetch_rate_windows(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from leaguelens.session import fresh_folder
+    from leaguelens.streaming import payload_stream as S
+    return S.fetch_rate_windows(spark, root, state_dir or fresh_folder(spark, "fetch-rates"), glob="payloads.parquet")
+
+
+def live_scoreboard_stream(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from leaguelens.session import fresh_folder
+    from leaguelens.streaming import payload_stream as S
+    return S.live_scoreboard(spark, root, state_dir or fresh_folder(spark, "live-scores"), glob="payloads.parquet")
+
+
+def stream_payload_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    from leaguelens.session import fresh_folder
+    from leaguelens.streaming import payload_stream as S
+    return S.payload_ingest(spark, root, state_dir or fresh_folder(spark, "ingest-counts"), glob="payloads.parquet")

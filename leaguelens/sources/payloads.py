@@ -21,8 +21,7 @@ REQUEST_COLUMNS = ["payload_id", "league_key", "resource", "week", "team_key", "
 def describe_payloads(payloads: DataFrame) -> DataFrame:
     """Per payload: whether the body is well-formed XML, its root's local name and whether the
     root declares a default namespace."""
-    parsed = X.parse(X.CONTAINER_SCHEMA)
-    wf = X.well_formed(parsed, F.col("payload"))
+    wf = X.well_formed(X.parse_check(), F.col("payload"))
     return payloads.select(
         "payload_id", "resource", wf.alias("well_formed"),
         F.when(wf, X.root_name(F.col("payload"))).alias("root"),

@@ -89,6 +89,11 @@ def parse(schema: str, column: str = "payload") -> Column:
     return F.from_xml(F.col(column), f"{schema}, {CORRUPT}", XML_OPTIONS)
 
 
+def parse_check(column: str = "payload") -> Column:
+    """A parse that reads nothing but still walks the whole body, to detect malformed XML."""
+    return F.from_xml(F.col(column), CORRUPT, XML_OPTIONS)
+
+
 def well_formed(parsed: Column, payload: Column) -> Column:
     return parsed["_corrupt_record"].isNull() & (F.trim(payload) != "") & root_name(payload).isNotNull()
 
