@@ -415,3 +415,14 @@ def stream_payload_ingest(spark: SparkSession, root: str, state_dir: str | None
     from leaguelens.session import fresh_folder
     from leaguelens.streaming import payload_stream as S
     return S.payload_ingest(spark, root, state_dir or fresh_folder(spark, "ingest-counts"), glob="payloads.parquet")
+
+
+# ---------------------------------------------------------------- current tables
+
+def upsert_current_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merges every pull into five current tables; returns the current player stats."""
+    from leaguelens.plans import current as CT
+    from leaguelens.session import fresh_folder
+    target = out_dir or fresh_folder(spark, "current-tables")
+    tables = CT.upsert_all(spark, {n: read_table(spark, root, n) for n in CT.CURRENT_KEYS}, target)
+    return tables["player_stats"].select("league_key", "player_key", "week", "pulled_at", "player_name", "points")
