@@ -426,3 +426,41 @@ def upsert_current_tables(spark: SparkSession, root: str, out_dir: str | None =
     target = out_dir or fresh_folder(spark, "current-tables")
     tables = CT.upsert_all(spark, {n: read_table(spark, root, n) for n in CT.CURRENT_KEYS}, target)
     return tables["player_stats"].select("league_key", "player_key", "week", "pulled_at", "player_name", "points")
+
+
+# ---------------------------------------------------------------- ratings and models
+
+def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import ratings as RT
+    return RT.elo_ratings(pull_table(spark, root, "scores"))
+
+
+def power_rank_scores(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import ratings as RT
+    return RT.power_rank_scores(pull_table(spark, root, "scores"))
+
+
+def owner_identity_links(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import ratings as RT
+    return RT.owner_identity_links(pull_table(spark, root, "standings", ["owner", "name"]))
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import models as MD
+    return MD.win_probability_model(pull_table(spark, root, "scores"))
+
+
+def player_points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import models as MD
+    return MD.player_points_forecast(pull_table(spark, root, "player_stats", ["points"]))
+
+
+def scoring_weights_fit(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import models as MD
+    return MD.scoring_weights_fit(pull_table(spark, root, "player_stats", ["points", "stats"]),
+                                  pull_table(spark, root, "stat_categories", ["name"]))
+
+
+def playoff_odds_simulation(spark: SparkSession, root: str) -> DataFrame:
+    from leaguelens.operators import models as MD
+    return MD.playoff_odds_simulation(read_table(spark, root, "scores"), read_table(spark, root, "standings"))
