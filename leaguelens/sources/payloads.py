@@ -21,46 +21,56 @@ REQUEST_COLUMNS = ["payload_id", "league_key", "resource", "week", "team_key", "
 def describe_payloads(payloads: DataFrame) -> DataFrame:
     """Per payload: whether the body is well-formed XML, its root's local name and whether the
     root declares a default namespace."""
-    wf = X.well_formed(X.parse_check(), F.col("payload"))
-    return payloads.select(
-        "payload_id", "resource", wf.alias("well_formed"),
-        F.when(wf, X.root_name(F.col("payload"))).alias("root"),
+    rows = X.with_parse(payloads.select("payload_id", "resource", "payload"), None)
+    wf = F.col("_x._corrupt_record").isNull() & (F.trim("payload") != "") & F.col("_root").isNotNull()
+    return rows.select(
+        "payload_id", "resource", F.coalesce(wf, F.lit(False)).alias("well_formed"),
+        F.when(wf, F.col("_root")).alias("root"),
         F.when(wf, X.declares_default_namespace(F.col("payload"))).alias("has_namespace"))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Each response as 'ok' or by its first failure: rate_limited, http_error, malformed,
     error_document or wrong_container."""
-    parsed = X.parse(X.CONTAINER_SCHEMA)
-    body = F.col("payload")
+    rows = X.with_parse(payloads.select("payload_id", "league_key", "resource", "http_status", "payload"),
+                        X.CONTAINER_SCHEMA)
     has_container = F.lit(False)
     for resource in X.CONTAINERS:
-        has_container = F.when(F.col("resource") == resource, X.container_present(parsed, resource)) \
+        has_container = F.when(F.col("resource") == resource, X.container_present(F.col("_x"), resource)) \
             .otherwise(has_container)
+    wf = F.col("_x._corrupt_record").isNull() & (F.trim("payload") != "") & F.col("_root").isNotNull()
     status = (F.when(F.col("http_status") == 999, "rate_limited")
               .when(F.col("http_status") != 200, "http_error")
-              .when(~X.well_formed(parsed, body), "malformed")
-              .when(X.root_name(body) != X.ROOT_ELEMENT, "error_document")
+              .when(~F.coalesce(wf, F.lit(False)), "malformed")
+              .when(F.col("_root") != X.ROOT_ELEMENT, "error_document")
               .when(~has_container, "wrong_container")
               .otherwise("ok"))
-    return payloads.select("payload_id", "league_key", "resource", status.alias("status"))
+    return rows.select("payload_id", "league_key", "resource", status.alias("status"))
 
 
-def latest_per_request(rows: DataFrame) -> DataFrame:
-    """The row with the greatest fetched_at per request (NULLs equal), ties to the greater id.
+def latest_per_request(rows: DataFrame, good_col: str | None = None) -> DataFrame:
+    """The row with the greatest fetched_at per request (NULLs equal), ties to the greater id;
+    with `good_col`, the latest among the request's good rows, and no row if none is good.
 
     The window holds one request's re-fetches, a handful of rows.
     """
-    w = Window.partitionBy(*X.REQUEST_KEY).orderBy(F.desc("fetched_at"), F.desc("payload_id"))
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    order = [F.desc("fetched_at"), F.desc("payload_id")]
+    if good_col:
+        order = [F.desc(good_col)] + order
+    w = Window.partitionBy(*X.REQUEST_KEY).orderBy(*order)
+    ranked = rows.withColumn("_rank", F.row_number().over(w))
+    keep = F.col("_rank") == 1
+    if good_col:
+        keep = keep & F.col(good_col)
+    return ranked.where(keep).drop("_rank")
 
 
 def good_responses(payloads: DataFrame, resource: str, latest: bool = True) -> DataFrame:
-    """Good responses of one resource, parsed into `x`; with `latest`, one per request."""
-    rows = payloads.where(F.col("resource") == resource).select(
-        *REQUEST_COLUMNS, "http_status", X.parse(X.RESOURCE_SCHEMAS[resource]).alias("x"), "payload")
-    rows = rows.where(X.good(F.col("x"), resource)).drop("payload", "http_status")
-    return latest_per_request(rows) if latest else rows
+    """Responses of one resource with the body parsed into `x` (NULL unless good); with
+    `latest`, only the latest good response per request."""
+    rows = payloads.where(F.col("resource") == resource).select(*REQUEST_COLUMNS, "http_status", "payload")
+    rows = X.parsed_responses(rows, X.RESOURCE_SCHEMAS[resource], resource).drop("payload", "http_status", "_wf")
+    return latest_per_request(rows, "_good") if latest else rows
 
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:
@@ -193,9 +203,10 @@ def numeric_casts(payloads: DataFrame) -> DataFrame:
 def quarantine_bad_stats(payloads: DataFrame) -> DataFrame:
     """Stat values that are not numbers, in every well-formed players response with status 200."""
     rows = payloads.where((F.col("resource") == "players") & (F.col("http_status") == 200)).select(
-        *REQUEST_COLUMNS, X.parse(X.RESOURCE_SCHEMAS["players"]).alias("x"), "payload")
-    rows = rows.where(X.well_formed(F.col("x"), F.col("payload")))
-    s = _player_stat_rows(rows)
+        *REQUEST_COLUMNS, "http_status", "payload")
+    # Every well-formed fetch with status 200 counts here, whatever its root.
+    parsed = X.parsed_responses(rows, X.RESOURCE_SCHEMAS["players"], require_root=False)
+    s = _player_stat_rows(parsed)
     return (s.where(F.col("value").isNotNull() & ~C.is_decimal_text("value"))
             .select("payload_id", "league_key", "week", "player_key", "stat_id", "value"))
 

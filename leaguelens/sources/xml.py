@@ -7,7 +7,7 @@ Paths start below the root element `fantasy_content`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Options for every parse: keep text exactly (team names carry meaningful spaces) and flag
@@ -111,3 +111,47 @@ def good(parsed: Column, resource: str, payload: Column | None = None, status: C
     status = F.col("http_status") if status is None else status
     return ((status == 200) & well_formed(parsed, payload) & (root_name(payload) == ROOT_ELEMENT)
             & container_present(parsed, resource))
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Spreads rows over all cores before the CPU-heavy parse when the input arrives in fewer
+    partitions than that (a few large files); inputs split finer than the cluster are left as
+    they are, so large tables are never reshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
+
+
+def with_parse(rows: DataFrame, schema: str | None) -> DataFrame:
+    """Adds `_x`, the body parsed with `schema` (or only checked, without one), and `_root`.
+
+    Both come out of a one-row generator, so later expressions read them as plain columns: the
+    optimizer cannot copy the parse into each filter or projection that uses it.
+    """
+    parsed = parse(schema) if schema else parse_check()
+    return spread_for_parsing(rows).select(
+        "*", F.inline(F.array(F.struct(parsed.alias("_x"), root_name(F.col("payload")).alias("_root")))))
+
+
+def parsed_responses(rows: DataFrame, schema: str, resource: str | None = None,
+                     require_root: bool = True) -> DataFrame:
+    """Rows with the body parsed once into `x`, plus `_wf` (well-formed) and `_good` (also
+    status 200, rooted at fantasy_content unless `require_root` is off, and, given a resource,
+    holding its element).
+
+    `x` is NULL unless the response is good, so exploding it yields nothing for bad responses.
+    The parse and the root match are computed once per row in one projection; filtering on them
+    directly would let the optimizer copy the parse into the filter and run it twice.
+    """
+    body = F.col("payload")
+    step = with_parse(rows, schema)
+    wf = F.col("_x._corrupt_record").isNull() & (F.trim(body) != "") & F.col("_root").isNotNull()
+    ok = (F.col("http_status") == 200) & wf
+    if require_root:
+        ok = ok & (F.col("_root") == ROOT_ELEMENT)
+    if resource is not None:
+        ok = ok & container_present(F.col("_x"), resource)
+    ok = F.coalesce(ok, F.lit(False))
+    out = step.select("*", F.coalesce(wf, F.lit(False)).alias("_wf"), ok.alias("_good"))
+    return out.withColumn("x", F.when(F.col("_good"), F.col("_x"))).drop("_x", "_root")
