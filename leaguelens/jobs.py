@@ -464,3 +464,14 @@ def scoring_weights_fit(spark: SparkSession, root: str) -> DataFrame:
 def playoff_odds_simulation(spark: SparkSession, root: str) -> DataFrame:
     from leaguelens.operators import models as MD
     return MD.playoff_odds_simulation(read_table(spark, root, "scores"), read_table(spark, root, "standings"))
+
+
+def sink_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Exports the master table as CSV (arrays joined with '|') and returns the files read back."""
+    from leaguelens.plans import master as M
+    from leaguelens.session import fresh_folder
+    from leaguelens.sources.files import export_csv
+    target = out_dir or fresh_folder(spark, "master-csv")
+    master = M.build_master(**master_inputs(spark, root))
+    export_csv(master, target)
+    return spark.read.option("header", True).option("escape", '"').csv(target)
