@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelens.functions import columns as C
-from leaguelens.functions.udf import ship_by_value
+from leaguelens.functions.udf import python_parallelism, ship_by_value
 from leaguelens.operators import games as G
 
 ship_by_value(__name__)
@@ -230,5 +230,6 @@ def playoff_odds_simulation(scores: DataFrame, standings: DataFrame, sims: int =
                      F.lit(None).cast("string").alias("opp_key"), F.lit(None).cast("double").alias("act"),
                      F.lit(None).cast("double").alias("win"), F.col("playoff_seed").isNotNull().alias("made")))
     rows = played.unionByName(left).unionByName(seeds).join(slots, "league_key")
+    rows = rows.repartition(python_parallelism(rows.sparkSession), "league_key", "pulled_at")
     return rows.groupBy("league_key", "pulled_at").applyInPandas(
         lambda pdf: _simulate(pdf, sims, seed), schema=ODDS_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelens.functions import columns as C
-from leaguelens.functions.udf import ship_by_value
+from leaguelens.functions.udf import python_parallelism, ship_by_value
 from leaguelens.operators import games as G
 
 ship_by_value(__name__)
@@ -67,6 +67,7 @@ def _elo_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def elo_ratings(scores: DataFrame) -> DataFrame:
     """Team ratings updated week by week from matchup results (start 1500, K = 20)."""
     cols = scores.select("league_key", "week", "team_1_key", "team_2_key", "is_tied", "winner_key")
+    cols = cols.repartition(python_parallelism(cols.sparkSession), "league_key")
     return cols.groupBy("league_key").applyInPandas(_elo_group, schema=ELO_SCHEMA)
 
 
@@ -116,6 +117,7 @@ def power_rank_scores(scores: DataFrame, damping: float = 0.85) -> DataFrame:
              .agg(F.count(F.lit(1)).cast("double").alias("weight"))
              .select("league_key", F.lit("edge").alias("kind"), "src", "dst", "weight"))
     graph = nodes.unionByName(edges)
+    graph = graph.repartition(python_parallelism(graph.sparkSession), "league_key")
     return graph.groupBy("league_key").applyInPandas(_rank_group, schema=RANK_SCHEMA)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leaguelens.functions import columns as C
-from leaguelens.functions.udf import ship_by_value
+from leaguelens.functions.udf import python_parallelism, ship_by_value
 from leaguelens.operators import games as G
 
 ship_by_value(__name__)
@@ -191,41 +192,46 @@ LINEUP_SCHEMA = T.StructType([
 def best_lineup_total(players: list[tuple[float, set[str]]], slots: tuple[str, ...] = LINEUP_SLOTS) -> float:
     """Greatest total points over assignments of players to distinct slots they are eligible for.
 
-    Dynamic programming over players with the multiset of open slots as state; a roster has
-    about fifteen players and nine slots, so the state space stays in the hundreds.
+    Dynamic programming over players; the state is the number of slots used of each kind, held
+    as one NumPy array (a few hundred cells for a standard lineup), and each player updates it
+    with one shifted maximum per slot kind it may fill.
     """
     kinds = sorted(set(slots))
-    start = tuple(slots.count(k) for k in kinds)
-    best = {start: 0.0}
+    counts = [slots.count(k) for k in kinds]
+    best = np.full([c + 1 for c in counts], -np.inf)
+    best[(0,) * len(kinds)] = 0.0
     for points, eligible in players:
-        nxt = dict(best)
-        for state, total in best.items():
-            for i, kind in enumerate(kinds):
-                if state[i] and kind in eligible:
-                    s = state[:i] + (state[i] - 1,) + state[i + 1:]
-                    v = total + points
-                    if v > nxt.get(s, float("-inf")):
-                        nxt[s] = v
-        best = nxt
-    return max(best.values())
-
-
-def _lineup_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    candidates = [(float(p), set(e)) for p, e, pos in zip(pdf["points"], pdf["eligible_pos"], pdf["pos"])
-                  if pos != "IR" and p > 0]
-    starters = float(pdf.loc[~pdf["pos"].isin(["BN", "IR"]), "points"].sum())
-    return pd.DataFrame({
-        "league_key": [pdf["league_key"].iat[0]], "team_key": [pdf["manager_key"].iat[0]],
-        "week": [int(pdf["week"].iat[0])], "optimal_points": [best_lineup_total(candidates)],
-        "starter_points": [starters]})
+        new = best.copy()
+        for axis, kind in enumerate(kinds):
+            if kind not in eligible:
+                continue
+            src = [slice(None)] * len(kinds)
+            dst = [slice(None)] * len(kinds)
+            src[axis] = slice(0, counts[axis])
+            dst[axis] = slice(1, counts[axis] + 1)
+            np.maximum(new[tuple(dst)], best[tuple(src)] + points, out=new[tuple(dst)])
+        best = new
+    return float(best.max())
+
+
+def _lineup_week(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Best and started points of every team in one league-week."""
+    out = []
+    for team, g in pdf.groupby("manager_key", sort=False):
+        candidates = [(float(p), set(e)) for p, e, pos in zip(g["points"], g["eligible_pos"], g["pos"])
+                      if pos != "IR" and p > 0]
+        starters = float(g.loc[~g["pos"].isin(["BN", "IR"]), "points"].sum())
+        out.append((g["league_key"].iat[0], team, int(g["week"].iat[0]), best_lineup_total(candidates), starters))
+    return pd.DataFrame(out, columns=["league_key", "team_key", "week", "optimal_points", "starter_points"])
 
 
 def optimal_lineup_points(rosters: DataFrame, player_stats: DataFrame) -> DataFrame:
     """Best possible lineup score per team-week versus the points its starters scored.
 
-    Each group is one team-week roster (about fifteen rows), solved exactly in Python.
+    Each group is one league-week (its teams' rosters, a few hundred rows), and each team is
+    solved exactly by the array dynamic program.
     """
     r = _with_points(rosters.select("league_key", "manager_key", "week", "player_key", "pos", "eligible_pos"),
                      player_stats)
-    return (r.groupBy("league_key", "manager_key", "week")
-            .applyInPandas(_lineup_group, schema=LINEUP_SCHEMA))
+    r = r.repartition(python_parallelism(r.sparkSession), "league_key", "week")
+    return r.groupBy("league_key", "week").applyInPandas(_lineup_week, schema=LINEUP_SCHEMA)

@@ -8,6 +8,8 @@ http_status.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,57 +24,44 @@ META_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()),
 ])
 
-# Resources a landing folder may hold, one folder each.
-RESOURCES = ("teams", "standings", "settings", "draftresults", "scoreboard", "roster", "players", "game")
-
-# Folder layouts below a resource folder: partition columns and the glob of their files.
-LAYOUTS = (
-    (("league_key", "week"), "league_key=*/week=*/*.xml"),
-    (("league_key",), "league_key=*/*.xml"),
-    (("week",), "week=*/*.xml"),
-    ((), "*.xml"),
-)
+def folder_values(path) -> F.Column:
+    """`key=value` folder levels of a file path as a map (Hive-style partition discovery)."""
+    folders = F.regexp_replace(path, r"/[^/]*$", "")
+    levels = F.filter(F.split(folders, "/"), lambda seg: seg.contains("="))
+    return F.map_from_entries(F.transform(levels, lambda seg: F.struct(
+        F.substring_index(seg, "=", 1).alias("k"), F.regexp_extract(seg, r"^[^=]*=(.*)$", 1).alias("v"))))
 
-_PARTITION_TYPES = {"league_key": "string", "week": "int"}
 
+def response_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every response file under `landing` as one stream with a declared schema.
 
-def _layout_stream(spark: SparkSession, landing: str, resource: str, columns: tuple[str, ...], glob: str,
-                   max_files_per_trigger: int | None) -> DataFrame:
-    schema = ", ".join(["payload string", *[f"{c} {_PARTITION_TYPES[c]}" for c in columns]])
-    reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("basePath", f"{landing}/{resource}").schema(schema))
+    League and week are discovered from the `league_key=` and `week=` folder levels of each
+    file's path and the resource from the folder below the landing root. One recursive file
+    source covers every resource and every layout (levels are left out when a request had none),
+    so the landing tree is listed once per trigger; Spark's own partition inference needs a
+    single layout per source.
+    """
+    landing = landing.rstrip("/")
+    reader = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+              .option("pathGlobFilter", "*.xml").schema("payload string"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.load(f"{landing}/{resource}/{glob}")
+    df = reader.load(landing)
+    path = F.col("_metadata.file_path")
+    values = folder_values(path)
+    below = F.regexp_replace(path, r"^.*?" + landing_pattern(landing) + "/", "")
     return df.select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^(-?\d+)\.xml$", 1).cast("long").alias("payload_id"),
-        (F.col("league_key") if "league_key" in columns else F.lit(None).cast("string")).alias("league_key"),
-        F.lit(resource).alias("resource"),
-        (F.col("week") if "week" in columns else F.lit(None).cast("int")).alias("week"),
-        F.regexp_replace(F.col("_metadata.file_path"), r"/[^/]*$", "").alias("folder"),
+        F.try_element_at(values, F.lit("league_key")).alias("league_key"),
+        F.substring_index(below, "/", 1).alias("resource"),
+        F.try_element_at(values, F.lit("week")).try_cast("int").alias("week"),
+        F.regexp_replace(path, r"/[^/]*$", "").alias("folder"),
         "payload")
 
 
-def ensure_folders(spark: SparkSession, paths: list[str]) -> None:
-    """Creates folders that do not exist yet (a file source needs its base folder to exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        path.getFileSystem(conf).mkdirs(path)
-
-
-def response_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every response file under `landing` as one stream: a file source per resource and folder
-    layout, each discovering league and week from its folder names."""
-    landing = landing.rstrip("/")
-    ensure_folders(spark, [f"{landing}/{r}" for r in RESOURCES])
-    streams = [_layout_stream(spark, landing, r, cols, glob, max_files_per_trigger)
-               for r in RESOURCES for cols, glob in LAYOUTS]
-    out = streams[0]
-    for s in streams[1:]:
-        out = out.unionByName(s)
-    return out
+def landing_pattern(landing: str) -> str:
+    """A regex matching the landing folder inside a file URI (scheme and slashes vary)."""
+    return re.escape(landing.split(":", 1)[-1].lstrip("/"))
 
 
 def _with_meta(batch: DataFrame) -> DataFrame:
@@ -98,7 +87,16 @@ def ingest_response_files(spark: SparkSession, landing: str, table_dir: str, sta
     """
     log = BatchLog(table_dir, PAYLOAD_SCHEMA)
     stream = response_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-    run_until_caught_up(stream, lambda df, bid: log.write(_with_meta(df), bid), f"{state_dir.rstrip('/')}/checkpoint")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        # Read the batch's files once for both the folder list and the join.
+        df = df.persist()
+        try:
+            log.write(_with_meta(df), batch_id)
+        finally:
+            df.unpersist()
+
+    run_until_caught_up(stream, on_batch, f"{state_dir.rstrip('/')}/checkpoint")
     return log.read(spark).drop("batch_id")
 
 
