@@ -475,3 +475,30 @@ def sink_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> Data
     master = M.build_master(**master_inputs(spark, root))
     export_csv(master, target)
     return spark.read.option("header", True).option("escape", '"').csv(target)
+
+
+def pivot_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly stats of rostered players with one zero-filled column per named stat."""
+    from leaguelens.plans import master as M
+    stats = P.semi_rostered_players(pull_table(spark, root, "player_stats"), pull_table(spark, root, "rosters", []))
+    wide = M.wide_player_stats(stats, pull_table(spark, root, "stat_categories", ["name"]))
+    return wide.withColumn("points", F.coalesce("points", F.lit(0.0))).drop("pulled_at")
+
+
+def join_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Roster slots with the rostering team's owner and season record; standings teams without
+    roster rows are kept with NULL player and week."""
+    r = pull_table(spark, root, "rosters", ["manager_key"]).select("league_key", "player_key", "week", "manager_key")
+    s = pull_table(spark, root, "standings").select(
+        "league_key", F.col("team_key").alias("manager_key"), "owner", "trades", "moves", "draft_grade",
+        "points_for", "points_against", "percentage", "rank", "playoff_seed")
+    return r.join(s, ["league_key", "manager_key"], "full").withColumnRenamed("manager_key", "team_key")
+
+
+def join_weeks_owned(spark: SparkSession, root: str) -> DataFrame:
+    """Each player-week of stats with the weeks owned of its (stats-side) name."""
+    owned = R.weeks_owned(pull_table(spark, root, "rosters", ["manager_key", "player_name"]),
+                          pull_table(spark, root, "standings", ["owner"]))
+    stats = pull_table(spark, root, "player_stats", ["player_name"]).select("league_key", "player_key", "week",
+                                                                            "player_name")
+    return stats.join(owned, ["league_key", "player_name"], "left")
