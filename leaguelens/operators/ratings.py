@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from leaguelens.functions import columns as C
 from leaguelens.functions.udf import python_parallelism, ship_by_value
 from leaguelens.operators import games as G
+from leaguelens.session import checkpoint_root
 
 ship_by_value(__name__)
 
@@ -148,6 +149,7 @@ def owner_identity_links(standings: DataFrame) -> DataFrame:
     than all pairs. Labels propagate by alternating minimum aggregates until none changes; each
     round is checkpointed so the plan does not grow.
     """
+    checkpoint_root(standings.sparkSession)
     nodes = standings.select("league_key", "team_key").distinct()
     edges = _identity_keys(standings).checkpoint()
     labels = nodes.select("team_key", F.col("team_key").alias("label"))

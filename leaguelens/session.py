@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,13 +37,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the cluster for checkpoints and intermediate tables."""
+    """The shared folder named by the cluster (`spark.checkpoint.dir`) for checkpoints and
+    intermediate tables.
+
+    When none is set, a local session (one machine) gets a new temporary folder; a cluster
+    session must name a shared folder, since a machine-local one would not survive a lost
+    executor.
+    """
     sc = spark.sparkContext
-    directory = sc.getCheckpointDir()
-    if not directory:
-        directory = sc.getConf().get("spark.checkpoint.dir", None)
+    directory = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not directory:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; stateful jobs keep data there")
+        directory = tempfile.mkdtemp(prefix="leaguelens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(directory)
     return directory.rstrip("/")
 
 

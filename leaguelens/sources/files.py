@@ -77,7 +77,7 @@ def _with_meta(batch: DataFrame) -> DataFrame:
 
 
 def ingest_response_files(spark: SparkSession, landing: str, table_dir: str, state_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 20000) -> DataFrame:
     """Appends new response files under `landing` to the payloads table at `table_dir`.
 
     The file stream's checkpoint remembers which files were read, so a rerun, or a restart after a
