@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import columns as C
 
-SIDE_COLUMNS = ("key", "name", "proj", "act")
-
 
 def game_reference(scores: DataFrame) -> DataFrame:
     """Adds `game_reference`: a league's matchups numbered from 0 by week, then matchup_pos.
