@@ -502,3 +502,10 @@ def join_weeks_owned(spark: SparkSession, root: str) -> DataFrame:
     stats = pull_table(spark, root, "player_stats", ["player_name"]).select("league_key", "player_key", "week",
                                                                             "player_name")
     return stats.join(owned, ["league_key", "player_name"], "left")
+
+
+def draft_slot_points_rostered(spark: SparkSession, root: str) -> DataFrame:
+    """Points by draft slot read off the master table, so only players rostered in some week of
+    their league count."""
+    from leaguelens.plans import master as M
+    return M.draft_slot_points_from_master(build_master(spark, root))

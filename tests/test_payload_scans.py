@@ -1,6 +1,6 @@
 """Payload scans checked against a brute-force Python reading of the same stored responses.
 
-The reference reading parses each body with xml.etree on the test process, which is fine for
+The brute-force reading parses each body with xml.etree in the test process, which is fine for
 the few hundred responses of the small test folders, and applies the rules directly.
 """
 
