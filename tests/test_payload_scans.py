@@ -284,3 +284,13 @@ def test_parse_league_tables_cuts_broken_weeks(spark, responses, tmp_path):
     got = {r.league_key: r.rows for r in counts.collect()}
     for lk, n in expected.items():
         assert got.get(lk, 0) == n, (lk, got.get(lk), n)
+
+
+def test_validate_payloads_writes_quarantine(spark, responses, tmp_path):
+    root, rows = responses
+    target = str(tmp_path / "quarantine")
+    classes = jobs.validate_payloads(spark, root, quarantine_dir=target)
+    bad = {r.payload_id: st for r, _, st in rows if st != "ok"}
+    written = {r.payload_id: r.reason for r in spark.read.parquet(target).select("payload_id", "reason").collect()}
+    assert written == bad
+    assert classes.where(F.col("status") != "ok").count() == len(bad)
