@@ -32,7 +32,7 @@ NUMBERS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 SPACES = "\t-\r \u0085\u00a0"
 LATIN_PATTERN = (f" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
                  f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 REMEMBERED_LENGTH = 64
 
 

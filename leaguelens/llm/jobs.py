@@ -8,17 +8,26 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leaguelens.llm import byte_bpe, chat_format, source_mix
+from leaguelens.llm import byte_bpe, chat_format, language_id, source_mix, warc
 from leaguelens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 MAX_EPOCHS = 3.0
 
 
-def rank_file(folder: str | None = None) -> str:
-    """The byte-level vocabulary's rank file in a tokenizer folder (default: `TOKENIZER_DIR`)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def rank_file(name: str = "byte_bpe_50k", folder: str | None = None) -> str:
+    """A byte-level vocabulary's rank file in a tokenizer folder (default: `TOKENIZER_DIR`)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archives back and describe each page's record."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", F.coalesce(
+        F.encode("html", "UTF-8"), F.lit(b"")).alias("payload"))
+    return warc.read_archives(warc.write_archives(pages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def format_conversations(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +43,11 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes from each document, by source weight and at most three epochs."""
     return source_mix.mix_sources(read_table(spark, root, "documents"), SOURCE_WEIGHTS, MAX_EPOCHS)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language_id.held_out("doc_id"))
+    model = language_id.train(spark, docs.filter("not held_out"), rank_file("byte_bpe_multi_50k"))
+    return language_id.identify(spark, docs.select("doc_id", "held_out", "text"), model).drop("text")
