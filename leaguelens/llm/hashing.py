@@ -104,3 +104,10 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(len(words) + 1, U64)
     np.cumsum(words * _power_table(_BASE, len(words))[:len(words)], out=sums[1:])
     return mix((sums[size:] - sums[:n]) * _power_table(_BASE_INVERSE, len(words))[:n])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte spans `data[start:end]`."""
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum(_BYTE_NAMES[data] * _power_table(_BASE, len(data))[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data))[starts] + (ends - starts).astype(U64))

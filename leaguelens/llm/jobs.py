@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.llm import byte_bpe, chat_format, language_id, source_mix, warc
+from leaguelens.llm import byte_bpe, chat_format, embedding_dedup, language_id, phrase_fingerprint, source_mix, warc
 from leaguelens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -51,3 +51,15 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.withColumn("held_out", language_id.held_out("doc_id"))
     model = language_id.train(spark, docs.filter("not held_out"), rank_file("byte_bpe_multi_50k"))
     return language_id.identify(spark, docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents and of their half-edited copies, with their likenesses."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return phrase_fingerprint.fingerprint_documents(spark, docs).withColumn("edited", F.sha2("edited", 256)).withColumnRenamed(
+        "edited", "edited_sha256")
+
+
+def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embedding vectors, one vector of each group kept."""
+    return embedding_dedup.link_vectors(spark, read_table(spark, root, "embeddings"))
