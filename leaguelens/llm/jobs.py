@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.llm import byte_bpe, chat_format, embedding_dedup, language_id, phrase_fingerprint, source_mix, warc
+from leaguelens.llm import (byte_bpe, chat_format, embedding_dedup, language_id, personal_data, phrase_fingerprint,
+                            source_mix, substring_dedup, warc)
 from leaguelens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -63,3 +64,19 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all embedding vectors, one vector of each group kept."""
     return embedding_dedup.link_vectors(spark, read_table(spark, root, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in all documents: counts per kind and the spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(spark, docs, personal_data.train(docs))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in personal_data.KINDS],
+                        F.sha2(personal_data.spans_text("base"), 256).alias("base_sha256"),
+                        personal_data.spans_text("found").alias("spans"))
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat an earlier passage of twenty words or more, removed."""
+    kept = substring_dedup.drop_repeats(spark, read_table(spark, root, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
