@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm import (byte_bpe, chat_format, embedding_dedup, language_id, personal_data, phrase_fingerprint,
-                            source_mix, substring_dedup, warc)
+                            shingle_join, source_mix, substring_dedup, warc)
 from leaguelens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -80,3 +80,8 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that repeat an earlier passage of twenty words or more, removed."""
     kept = substring_dedup.drop_repeats(spark, read_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count of every document and the near-duplicate group it belongs to."""
+    return shingle_join.link_documents(spark, read_table(spark, root, "documents").select("doc_id", "text"))
