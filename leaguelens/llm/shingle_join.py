@@ -8,7 +8,7 @@ threshold. The join is exact:
 2. Equal sets are represented by one document. An index lists the sets that hold a rare shingle by
    size and position. Lists are blocks of one size; by the position of the shingle, the rest of a
    block is skipped once too little of the sets remains to reach the threshold.
-3. Each set is first compared with one set per list. For the other pairs, answers are derived from
+3. Each set is first compared with a few sets of each list. For the other pairs, answers are derived from
    these: sets that are already connected need no comparison, and two sets whose similarities to the
    same third set differ too much cannot link. Only what remains is compared in full.
 
@@ -31,6 +31,7 @@ from leaguelens.llm.links import components
 from leaguelens.llm.tables import stored
 
 COUNTERS = 1 << 17
+PIVOTS = 3
 
 
 def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -145,9 +146,9 @@ def _can_link(size, place, other_size, other_place, percent: int):
     return np.minimum(size - place, other_size - other_place) >= need
 
 
-def _pivot(doc: np.ndarray) -> int:
-    """The list's member that all others are compared with: the first by a hashed order."""
-    return int(mix(doc.astype(U64)).argmin())
+def _pivots(doc: np.ndarray) -> list[int]:
+    """The list's members that all others are compared with: the first ones by hashed orders."""
+    return sorted({int(mix(doc.astype(U64) + U64(k << 40)).argmin()) for k in range(PIVOTS)})
 
 
 def compare(pairs: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
@@ -173,15 +174,16 @@ def compare(pairs: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
 
 
 def first_pairs(index: DataFrame, percent: int) -> DataFrame:
-    """Each set of a list with the list's pivot."""
+    """Each set of a list with each of the list's pivots, pivots also with each other."""
     def work(table: pa.Table) -> pa.Table:
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for size, place, doc in _lists(table):
-            k = _pivot(doc)
-            fits = _can_link(size, place, size[k], place[k], percent)
-            fits[k] = False
-            a.append(doc[fits])
-            b.append(np.full(int(fits.sum()), doc[k]))
+            pivots = _pivots(doc)
+            for turn, k in enumerate(pivots):
+                fits = _can_link(size, place, size[k], place[k], percent)
+                fits[pivots[:turn + 1]] = False
+                a.append(doc[fits])
+                b.append(np.full(int(fits.sum()), doc[k]))
         pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -212,8 +214,8 @@ def open_pairs(index: DataFrame, known: DataFrame, buckets: int, percent: int) -
             groups = np.array([group.get(d, d) for d in doc.tolist()])
             if (groups == groups[0]).all():
                 continue
-            pivot = int(doc[_pivot(doc)])
-            away = np.array([0.0 if d == pivot else near.get(d, {}).get(pivot, np.nan) for d in doc.tolist()])
+            pivots = doc[_pivots(doc)].tolist()
+            away = np.array([[0.0 if d == p else near.get(d, {}).get(p, np.nan) for p in pivots] for d in doc.tolist()])
             cuts = B.split_runs(size)
             names, counts = np.unique(groups, return_counts=True)
             # Every open pair has a member outside the largest group.
@@ -225,8 +227,10 @@ def open_pairs(index: DataFrame, known: DataFrame, buckets: int, percent: int) -
                     if size[i] - place[i] < need:
                         continue
                     hi = lo + int(np.searchsorted(place[lo:hi], size[lo] - need, "right"))  # skip the rest of the block
-                    left = (groups[lo:hi] != groups[i]) & ~(np.abs(away[lo:hi] - away[i]) > far)
-                    found.update((min(a, b), max(a, b)) for a, b in ((int(doc[i]), int(d)) for d in doc[lo:hi][left]))
+                    left = (groups[lo:hi] != groups[i]) & ~(np.abs(away[lo:hi] - away[i]) > far).any(axis=1)
+                    a = int(doc[i])
+                    found.update((min(a, b), max(a, b)) for b in doc[lo:hi][left].tolist()
+                                 if b not in near.get(a, ()) and a not in near.get(b, ()))
         pairs = np.array(sorted(found), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
