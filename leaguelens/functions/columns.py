@@ -19,9 +19,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(text) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def league_key(game_id, league_id) -> Column:
     """`<game_id>.l.<league_id>`, each part trimmed of surrounding white space."""
-    return F.concat(F.trim(_col(game_id)), F.lit(".l."), F.trim(_col(league_id)))
+    return F.concat(stripped(game_id), F.lit(".l."), stripped(league_id))
 
 
 def game_id_of_player(player_key) -> Column:
@@ -63,13 +68,13 @@ def is_decimal_text(text) -> Column:
 def decimal_or_null(text) -> Column:
     """The text as a double when it is a decimal number, else NULL."""
     t = _col(text)
-    trimmed = F.regexp_replace(t, r"^\s+|\s+$", "")
+    trimmed = stripped(t)
     return F.when(t.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
 def number_or_null(text, dtype: str = "double") -> Column:
     """Lenient cast for provider numbers: NULL when missing, empty or not a number."""
-    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    t = stripped(text)
     return F.when(t != "", t.try_cast(dtype))
 
 

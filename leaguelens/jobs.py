@@ -481,7 +481,8 @@ def pivot_stats(spark: SparkSession, root: str) -> DataFrame:
     """Weekly stats of rostered players with one zero-filled column per named stat."""
     from leaguelens.plans import master as M
     stats = P.semi_rostered_players(pull_table(spark, root, "player_stats"), pull_table(spark, root, "rosters", []))
-    wide = M.wide_player_stats(stats, pull_table(spark, root, "stat_categories", ["name"]))
+    categories = pull_table(spark, root, "stat_categories", ["name"])
+    wide = M.wide_player_stats(stats, categories, M.stat_names(categories))
     return wide.withColumn("points", F.coalesce("points", F.lit(0.0))).drop("pulled_at")
 
 

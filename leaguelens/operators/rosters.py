@@ -33,6 +33,8 @@ def filter_teams(rosters: DataFrame, teams: DataFrame | Iterable[str] | str | No
     if teams is None:
         return rosters
     if isinstance(teams, DataFrame):
+        if teams.isEmpty():
+            return rosters
         keys = teams.select(F.col("team_key").alias("manager_key")).distinct()
         return rosters.join(keys, "manager_key", "left_semi")
     if isinstance(teams, str):

@@ -1,19 +1,18 @@
 """Current tables: all pulls merged so each key keeps its latest pulled version.
 
-Each merge writes a new version of a table (`<table>/version=<n>/run=<id>`); readers take the
-greatest version. A version becomes visible only when its write commits, so a stop mid-merge
-leaves the previous version current and a rerun produces the same table. Merging is
+Each merge writes a new version of a table; readers take the greatest complete one, so a stop
+mid-merge leaves the previous version current and a rerun produces the same table. Merging is
 associative and idempotent (greatest pulled_at per key, whole-row repeats once), so pulls may
 arrive in any order or batch split.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguelens.sources.versions import latest_version, write_version
+
 CURRENT_KEYS = {
     "player_stats": ["league_key", "player_key", "week"],
     "rosters": ["league_key", "player_key", "week"],
@@ -32,29 +31,12 @@ def latest_by_key(df: DataFrame, key: list[str]) -> DataFrame:
         .select(*df.columns)
 
 
-def read_current(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    """The current version of a merged table and its number, or (None, -1) before the first merge."""
-    try:
-        versions = spark.read.parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, -1
-        raise
-    top = versions.agg(F.max("version")).first()[0]
-    if top is None:
-        return None, -1
-    return versions.where(F.col("version") == top).drop("version", "run"), int(top)
-
-
 def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
     """Merges incoming pulls into the table at `table_dir` and returns the new current version."""
-    table_dir = table_dir.rstrip("/")
-    current, version = read_current(spark, table_dir)
+    current, version = latest_version(spark, table_dir)
     rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    merged = latest_by_key(rows, key)
-    target = f"{table_dir}/version={version + 1}/run={uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(target)
-    return read_current(spark, table_dir)[0]
+    write_version(latest_by_key(rows, key), table_dir, version + 1)
+    return latest_version(spark, table_dir)[0]
 
 
 def upsert_all(spark: SparkSession, pulls: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:

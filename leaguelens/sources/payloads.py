@@ -223,9 +223,9 @@ def scan_game_catalog(payloads: DataFrame) -> DataFrame:
     """Seasons of the sport's game resource; each game key from its latest-fetched response."""
     r = good_responses(payloads, "game", latest=False)
     g = r.select("fetched_at", "payload_id", F.explode("x.game").alias("g")).select(
-        F.trim("g.game_key").alias("game_key"), "fetched_at", "payload_id",
-        F.struct(F.trim("g.code").alias("code"), F.trim("g.season").alias("season"),
-                 F.trim("g.name").alias("name")).alias("v"))
+        C.stripped("g.game_key").alias("game_key"), "fetched_at", "payload_id",
+        F.struct(C.stripped("g.code").alias("code"), C.stripped("g.season").alias("season"),
+                 C.stripped("g.name").alias("name")).alias("v"))
     g = g.where(F.col("game_key").isNotNull())
     latest = g.groupBy("game_key").agg(F.max_by("v", F.struct("fetched_at", "payload_id")).alias("v"))
     return latest.select("game_key", "v.code", "v.season", "v.name")

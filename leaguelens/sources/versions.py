@@ -1,0 +1,35 @@
+"""Versions of a table that count only once they are complete.
+
+A version is written to its own folder. Then a row in the table's commit list names it. Readers go
+by that list, so what a stopped write has left behind is never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def latest_version(spark: SparkSession, folder: str) -> tuple[DataFrame | None, int]:
+    """The newest complete version and its number, or (None, -1)."""
+    folder = folder.rstrip("/")
+    try:
+        commits = spark.read.schema("version long, run string").parquet(f"{folder}/_commits")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None, -1
+    newest = commits.agg(F.max(F.struct("version", "run")).alias("v")).first()["v"]
+    if newest is None:
+        return None, -1
+    return spark.read.parquet(f"{folder}/version={newest['version']}/run={newest['run']}"), newest["version"]
+
+
+def write_version(df: DataFrame, folder: str, version: int) -> None:
+    """Writes a version, and lists it when the write is complete."""
+    folder, run = folder.rstrip("/"), uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{folder}/version={version}/run={run}")
+    df.sparkSession.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(run).alias("run")).coalesce(1).write.mode(
+        "append").parquet(f"{folder}/_commits")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # Options for every parse: keep text exactly (team names carry meaningful spaces) and flag
 # bodies that are not well-formed in `_corrupt_record`.
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-               "ignoreSurroundingSpaces": "false"}
+               "ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
 CORRUPT = "_corrupt_record string"
 
@@ -63,25 +63,44 @@ REQUEST_KEY = ["league_key", "resource", "week", "team_key", "chunk"]
 
 ROOT_ELEMENT = "fantasy_content"
 
-# Start of a document up to its root element: optional byte-order mark, XML declaration,
-# comments and doctype, then the root's optional prefix, local name (group 1) and attributes (group 2).
-_ROOT_TAG = (r"^\uFEFF?\s*(?:<\?[^?]*\?>\s*)?(?:<!--(?:(?!-->)[\s\S])*-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?"
-             r"<(?:[A-Za-z_][\w.\-]*:)?([A-Za-z_][\w.\-]*)((?:\s[^>]*)?)/?>")
+# Parts of a document that may stand before, inside and after the root: comments and processing
+# instructions go, and a CDATA section leaves one character of text (group 1).
+_ASIDES = r"<!--[\s\S]*?-->|<\?[\s\S]*?\?>|<!(\[)CDATA\[[\s\S]*?\]\]>"
+_ATTRIBUTES = r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+# What is left starts with an optional doctype and the root's tag: local name (1), attributes (2).
+_ROOT_TAG = (r"""^\uFEFF?\s*+(?:<!DOCTYPE(?:[^\[>"']++|"[^"]*+"|'[^']*+')*+(?:\[[\s\S]*?\]\s*+)?>\s*+)?"""
+             r"<(?:[\w.\-]+:)?([A-Za-z_][\w.\-]*+)(?=[\s/>])" + _ATTRIBUTES)
 
 
-def _head(payload: Column) -> Column:
-    return F.substring(payload, 1, 4096)
+def _without_asides(payload: Column) -> Column:
+    return F.regexp_replace(payload, _ASIDES, "$1")
+
+
+def _sole_root(body: Column) -> Column:
+    """The root's local name if the document ends with it, else NULL.
+
+    The root ends where its start and end tags balance for the first time (elements of the same
+    name may be nested); only white space may follow.
+    """
+    name = F.regexp_extract(body, _ROOT_TAG, 1)
+    same_name = F.concat(F.lit(r"</?(?:[\w.\-]+:)?"), F.regexp_replace(name, r"\.", r"\\."), F.lit(r"(?=[\s/>])" + _ATTRIBUTES))
+    tags = F.regexp_extract_all(body, same_name, F.lit(0))
+    step = lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+    walk = F.aggregate(tags, start, lambda s, t: F.struct(
+        (s["depth"] + step(t)).alias("depth"), (s["ends"] + F.when(s["depth"] + step(t) == 0, 1).otherwise(0)).alias("ends")))
+    closed = (walk["ends"] == 1) & (walk["depth"] == 0)
+    return F.when((name != "") & closed & F.regexp_replace(body, r"\s+$", "").endswith(F.try_element_at(tags, F.lit(-1))), name)
 
 
 def root_name(payload: Column) -> Column:
-    """Local name of the root element (prefix and namespace dropped), or NULL if none is found."""
-    name = F.regexp_extract(_head(payload), _ROOT_TAG, 1)
-    return F.when(name != "", name)
+    """Local name of the root element, or NULL if there is none or more than it in the document."""
+    return F.transform(F.array(_without_asides(payload)), _sole_root)[0]
 
 
 def declares_default_namespace(payload: Column) -> Column:
-    attrs = F.regexp_extract(_head(payload), _ROOT_TAG, 2)
-    return attrs.rlike(r"(^|\s)xmlns\s*=")
+    attributes = F.regexp_extract(_without_asides(payload), _ROOT_TAG, 2)
+    return F.regexp_replace(attributes, r"""=\s*(?:"[^"]*"|'[^']*')""", "= ").rlike(r"(^|\s)xmlns\s*=")
 
 
 def parse(schema: str, column: str = "payload") -> Column:
@@ -114,13 +133,9 @@ def good(parsed: Column, resource: str, payload: Column | None = None, status: C
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Spreads rows over all cores before the CPU-heavy parse when the input arrives in fewer
-    partitions than that (a few large files); inputs split finer than the cluster are left as
-    they are, so large tables are never reshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    """Deals rows out evenly before the parse, which costs far more than the exchange: a few large
+    files would otherwise keep most of the cluster idle."""
+    return rows.repartition("payload_id" if "payload_id" in rows.columns else "payload")
 
 
 def with_parse(rows: DataFrame, schema: str | None) -> DataFrame:

@@ -1,0 +1,51 @@
+"""Half-written table versions are never read, and small rules of keys and filters."""
+
+from leaguelens.functions import columns as C
+from leaguelens.operators.rosters import filter_teams
+from leaguelens.plans import current as CT
+from leaguelens.plans import master as M
+from leaguelens.sources.versions import latest_version
+from leaguelens.streaming.payload_stream import BatchLog
+
+
+def test_partial_merge_is_ignored(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([("a", 1, 5), ("b", 1, 6)], "k string, pulled_at int, v int")
+    CT.upsert(spark, rows, table, ["k"])
+    rows.filter("k = 'a'").write.parquet(f"{table}/version=7/run=stopped")  # a write that never finished
+    assert latest_version(spark, table)[1] == 0
+    newer = spark.createDataFrame([("b", 2, 9)], "k string, pulled_at int, v int")
+    assert {tuple(r) for r in CT.upsert(spark, newer, table, ["k"]).collect()} == {("a", 1, 5), ("b", 2, 9)}
+
+
+def test_partial_compaction_is_ignored(spark, tmp_path):
+    schema = spark.createDataFrame([], "k string, n long").schema
+    log = BatchLog(str(tmp_path / "log"), schema, lambda df: df.groupBy("k").agg({"n": "sum"}).toDF("k", "n"))
+    for batch, n in enumerate((1, 2, 4)):
+        log.write(spark.createDataFrame([("a", n), ("b", n)], schema), batch)
+    spark.createDataFrame([("a", 7)], schema).write.parquet(f"{log.path}/_compacted/version=2/run=stopped")
+    total = lambda: {r["k"]: r["s"] for r in log.read(spark).groupBy("k").agg({"n": "sum"}).toDF("k", "s").collect()}
+    assert total() == {"a": 7, "b": 7}
+    log.compact(spark)
+    log.write(spark.createDataFrame([("a", 8)], schema), 3)
+    assert total() == {"a": 15, "b": 7}
+    assert log.batches_since_compaction(spark) == 2
+
+
+def test_league_key_strips_any_white_space(spark):
+    df = spark.createDataFrame([("\t390 ", " 12\n")], "g string, l string")
+    assert df.select(C.league_key("g", "l")).first()[0] == "390.l.12"
+
+
+def test_no_chosen_teams_means_all(spark):
+    rosters = spark.createDataFrame([("t1",), ("t2",)], "manager_key string")
+    none = spark.createDataFrame([], "team_key string")
+    assert filter_teams(rosters, none).count() == 2
+    assert filter_teams(rosters, spark.createDataFrame([("t1",)], "team_key string")).count() == 1
+
+
+def test_a_leagues_own_stat_gets_a_column(spark):
+    stats = spark.createDataFrame([("l", "p", 1, [("9", 3.0)])], "league_key string, player_key string, week int, "
+                                  "stats array<struct<stat_id string, value double>>")
+    names = spark.createDataFrame([("l", "9", "Blocked Punts")], "league_key string, stat_id string, name string")
+    assert M.wide_player_stats(stats, names, M.stat_names(names)).first()["Blocked Punts"] == 3.0
