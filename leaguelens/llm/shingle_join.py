@@ -245,7 +245,7 @@ def link_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     copies = stored(screened.select("doc_id", "digest").join(first, "digest").select("doc_id", "first"), "set-copies")
     sets = stored(screened.join(copies.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", "shingles"), "distinct-shingles")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = stored(index_entries(spark, sets, percent, buckets), "shingle-index")
     linked = F.expr(f"100 * common >= {percent} * (size_a + size_b - common)")
     answers = stored(compare(first_pairs(index, percent), sets, buckets), "first-answers")

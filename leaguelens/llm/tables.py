@@ -24,9 +24,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def block_count(spark: SparkSession, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
-    """How many blocks keep each below `block_bytes`, with several for every shuffle partition."""
+    """How many blocks keep each below `block_bytes`, with one for every shuffle partition at least.
+
+    Blocks exchange packed parts with each other, so no more blocks than needed are made.
+    """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * partitions, math.ceil(total_bytes / block_bytes))
+    return max(partitions, math.ceil(total_bytes / block_bytes))
 
 
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
