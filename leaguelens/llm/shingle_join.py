@@ -39,6 +39,17 @@ def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-n * percent // 100)
 
 
+def pack(s: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted shingle hashes, which still tell the shingles of a pair apart."""
+    return (s >> U64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return wide.view(U64).ravel()
+
+
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     sets = []
@@ -73,7 +84,7 @@ def screened_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         known, sets = B.known_shared(answers), shingle_sets(column(table), size)
         stay = [len(s) > 0 and B.is_shared(early(s), known, buckets).sum() >= asked(least_shared(len(s), percent)) for s in sets]
         return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                         "shingles": pa.array([s.tobytes() if k else None for s, k in zip(sets, stay)], pa.binary()),
+                         "shingles": pa.array([pack(s) if k else None for s, k in zip(sets, stay)], pa.binary()),
                          "digest": pa.array([hashlib.md5(s.tobytes()).digest() if k else None for s, k in zip(sets, stay)], pa.binary())})
 
     by_block = texts.groupBy("block")
@@ -88,7 +99,7 @@ def frequent_slots(sets: DataFrame) -> dict[int, int]:
     def count(batches):
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            data = np.concatenate([np.frombuffer(s.as_py(), U64) for s in batch.column("shingles")])
+            data = unpack(b"".join(batch.column("shingles").to_pylist()))
             total += np.bincount((data % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": used, "n": total[used]})
@@ -110,9 +121,10 @@ def index_entries(spark: SparkSession, sets: DataFrame, percent: int, buckets: i
         for batch in batches:
             parts = []
             for doc, packed in zip(batch.column("doc_id").to_pylist(), batch.column("shingles")):
-                s = np.frombuffer(packed.as_py(), U64)
+                s = unpack(packed.as_py())
+                total = len(s)
                 s = s[np.lexsort((s, ranks[(s % U64(COUNTERS)).astype(np.int64)]))][:len(s) - least_shared(len(s), percent) + 1]
-                parts.append((s, np.full(len(s), len(packed.as_py()) // 8), np.arange(len(s)), np.full(len(s), doc)))
+                parts.append((mix(s), np.full(len(s), total), np.arange(len(s)), np.full(len(s), doc)))
             if not parts:
                 continue
             name, size, place, doc = (np.concatenate(x) for x in zip(*parts))
@@ -163,7 +175,7 @@ def compare(pairs: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
         mine = dict(zip(own.column("doc_id").to_pylist(), own.column("shingles")))
         rows = []
         for a, b, packed in zip(asked.column("a").to_pylist(), asked.column("b").to_pylist(), asked.column("shingles_b")):
-            x, y = np.frombuffer(mine[a].as_py(), U64), np.frombuffer(packed.as_py(), U64)
+            x, y = unpack(mine[a].as_py()), unpack(packed.as_py())
             at = np.minimum(np.searchsorted(x, y), len(x) - 1)
             rows.append((a, b, len(x), len(y), int((x[at] == y).sum())))
         return pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("a", "b", "size_a", "size_b", "common"))})
