@@ -30,7 +30,7 @@ _ip = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _not_digit = re.compile("[^0-9]+")
-_sign = re.compile("[0-9@]| at ").search
+_signs = re.compile("[0-9]+|@| at ").finditer
 
 
 def luhn(digits: str) -> bool:
@@ -65,18 +65,43 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-# Regions that the random field reads: this many characters around each digit or at sign.
+# Regions that the random field reads: this many characters around each number or at sign. A region
+# longer than `LONGEST_REGION`, as in a table of numbers, goes on as a new one at its next number.
 AROUND = 24
+LONGEST_REGION = 4000
 LONGEST_TOKENS = 16
-_near_sign = re.compile(r"(?:[^0-9@]{0,%d}(?:[0-9@]| at ))+[^0-9@]{0,%d}" % (AROUND, AROUND)).finditer
 _tokens = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S).finditer
 _cues = [re.compile(p, re.I) for p in (
     r"\b(?:e-?mail|contact|write|courriel|correo)\W*$", r"\b(?:ip|host|server|address|adresse)\W*$",
     r"\b(?:card|visa|credit|karte|carte|tarjeta)\W*$", r"\b(?:tel|phone|call|fax|mobile|telefon|telefono)\w*\W*$")]
 
 
-def span_features(text: str, start: int, end: int) -> np.ndarray:
-    """Features of the whole candidate span; the last ones look at its surroundings."""
+def regions(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the stretches of a text that may hold personal data, in order."""
+    start, last = 0, None
+    for sign in _signs(text):
+        at = sign.start()
+        if last is None:
+            start = max(0, at - AROUND)
+        elif at - last > AROUND:
+            yield start, last + AROUND
+            start = max(last + AROUND, at - AROUND)
+        elif at - start > LONGEST_REGION:
+            yield start, at
+            start = at
+        last = sign.end()
+    if last is not None:
+        yield start, min(len(text), last + AROUND)
+
+
+def cues_before(text: str, start: int) -> list[bool]:
+    """Which kinds of personal data the words before a span announce."""
+    before = text[max(0, start - 16):start]
+    return [bool(cue.search(before)) for cue in _cues]
+
+
+def span_features(text: str, start: int, end: int, cues: list[bool]) -> list[bool]:
+    """Features of the whole candidate span; the last ones, with `cues`, look at its surroundings."""
     span = text[start:end]
     digits = _not_digit.sub("", span)
     n, letters = len(digits), any(c.isalpha() for c in span)
@@ -84,8 +109,8 @@ def span_features(text: str, start: int, end: int) -> np.ndarray:
     before, after = text[start - 1:start], text[end:end + 1]
     inner = lambda c: bool(c) and (c.isalnum() or c in "@_")
     groups = re.split(r"\D+", span)
-    return np.array([
-        1, letters, n < 7, 7 <= n <= 8, 9 <= n <= 12, 13 <= n <= 19, n > 19,
+    return [
+        True, letters, n < 7, 7 <= n <= 8, 9 <= n <= 12, 13 <= n <= 19, n > 19,
         bool(quad) and all(int(g) <= 255 for g in groups), bool(quad),
         bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+", span)),
         bool(re.fullmatch(r"[\w.%+-]+ at \w+(?: dot \w+)+", span)),
@@ -93,27 +118,27 @@ def span_features(text: str, start: int, end: int) -> np.ndarray:
         not letters and bool(re.fullmatch(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", span)),
         bool(re.search(r"[^\w .@()+-]|\s\s", span)), not letters and len(groups) == 1,
         inner(before), inner(after), before in ("+", "(", "-", ".", "/", "=", '"') and bool(before),
-        *(bool(c.search(text[max(0, start - 16):start])) for c in _cues)], float)
+        *cues]
 
 
 N_FEATURES = 19 + len(_cues)
 
 
-def candidates(text: str, taken: list[tuple[int, int]] = ()) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
+def candidates(text: str, taken: bytes = b"") -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
     """Token bounds of a region, the candidate spans as token ranges, and their features.
 
     A candidate has at most `LONGEST_TOKENS` tokens, starts and ends on text, holds a digit or an at
-    sign or spells one, and touches no span in `taken`.
+    sign or spells one, and touches no character that is marked by a 1 in `taken`.
     """
     tokens = list(_tokens(text))
     bounds = [m.start() for m in tokens] + [len(text)]
-    free = [not any(a < m.end() and m.start() < b for a, b in taken) for m in tokens]
+    free = [taken.find(1, m.start(), m.end()) < 0 for m in tokens]
     starts = [f and (m[0][0].isalnum() or m[0] in "+(") for m, f in zip(tokens, free)]
     spans, features = [], []
     for i, opens in enumerate(starts):
         if not opens:
             continue
-        sign = 0
+        sign, cues = 0, None
         for j in range(i, min(len(tokens), i + LONGEST_TOKENS)):
             if not free[j]:
                 break
@@ -121,8 +146,9 @@ def candidates(text: str, taken: list[tuple[int, int]] = ()) -> tuple[list[int],
             sign += word[0].isdigit() + 6 * (word == "@" or word == "at") + (len(word) > 3 and word[0].isdigit())
             if word[0].isalnum() and sign >= 3:
                 spans.append((i, j + 1))
-                features.append(span_features(text, bounds[i], bounds[j + 1]))
-    return bounds, spans, np.array(features) if features else np.zeros((0, N_FEATURES))
+                cues = cues or cues_before(text, bounds[i])
+                features.append(span_features(text, bounds[i], bounds[j + 1], cues))
+    return bounds, spans, np.array(features, float) if features else np.zeros((0, N_FEATURES))
 
 
 def best_spans(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
@@ -204,13 +230,12 @@ def fit(regions: list[str], rounds: int = 80, rate: float = 0.8, penalty: float
 def all_spans(text: str, weights: np.ndarray, caution: float = 1.0) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with the field's additions. `caution` is a cost per added span."""
     base = pattern_spans(text)
-    if not _sign(text):
-        return base, base
+    taken = bytearray(len(text) if base else 0)
+    for _, a, b in base:
+        taken[a:b] = b"\1" * (b - a)
     added = []
-    for region in _near_sign(text):
-        lo, hi = region.start(), region.end()
-        taken = [(max(a, lo) - lo, min(b, hi) - lo) for _, a, b in base if a < hi and lo < b]
-        bounds, spans, features = candidates(region[0], taken)
+    for lo, hi in regions(text):
+        bounds, spans, features = candidates(text[lo:hi], taken[lo:hi])
         if spans:
             added += [(kind, lo + bounds[i], lo + bounds[j]) for kind, i, j in
                       best_spans(len(bounds) - 1, spans, features @ weights.T - caution)]
@@ -219,12 +244,13 @@ def all_spans(text: str, weights: np.ndarray, caution: float = 1.0) -> tuple[lis
 
 def train(docs: DataFrame, sample: int = 300) -> np.ndarray:
     """Fit the random field on at most `sample` short regions, taken in hash order."""
-    def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [m[0] for t in batch.column("text") for m in _near_sign(t.as_py() or "") if len(m[0]) <= 160]
+            texts = [t.as_py() or "" for t in batch.column("text")]
+            found = [t[a:b] for t in texts for a, b in regions(t) if b - a <= 160]
             yield pa.RecordBatch.from_pydict({"region": pa.array(found, pa.string())})
 
-    rows = docs.select("text").mapInArrow(regions, "region string").distinct().orderBy(F.xxhash64("region"), "region").limit(sample)
+    rows = docs.select("text").mapInArrow(short_regions, "region string").distinct().orderBy(F.xxhash64("region"), "region").limit(sample)
     return fit([r["region"] for r in rows.collect()])
 
 
