@@ -6,7 +6,7 @@ pieces, which a forward pass computes; a text's score is the product over its wo
 counts the words of labelled documents and re-estimates the piece probabilities from the expected
 use of each piece over all segmentations (forward and backward passes).
 
-Words are runs of letters in lower case; a longer run than `LONGEST` bytes is scored in parts of
+Words are runs of letters in lower case; a longer one than `LONGEST` bytes is scored in parts of
 that length. Rules for odd input: a null text, or one without letters, is `und` with score 0.
 Documents without a language are not trained on. Without any labelled text every document is `und`.
 """
@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +32,18 @@ LONGEST = 40
 PIECE_BYTES = 12
 SMOOTHING = 0.5
 REMEMBERED_WORDS = 400_000
-_letters = re.compile(r"[^\W\d_]+").findall
+_letters = re.compile(r"[^\W\d_]{1,%d}" % LONGEST).findall
 
 
-def words_of(text: str) -> list[bytes]:
-    """Letter runs of a text in lower case, as UTF-8 with a leading space, in parts if very long."""
-    out = []
-    for word in _letters(text.lower()):
-        data = b" " + word.encode("utf-8", "surrogatepass")
-        if len(data) <= LONGEST:
-            out.append(data)
-        else:
-            out.extend(data[i:i + LONGEST] for i in range(0, len(data), LONGEST))
-    return out
+def words_of(text: str) -> list[str]:
+    """Letter runs of a text in lower case, in parts if very long."""
+    return _letters(text.lower())
+
+
+def spelled(word: str) -> list[bytes]:
+    """A word as UTF-8 with a leading space, in parts of at most `LONGEST` bytes."""
+    data = b" " + word.encode("utf-8", "surrogatepass")
+    return [data] if len(data) <= LONGEST else [data[i:i + LONGEST] for i in range(0, len(data), LONGEST)]
 
 
 def piece_table(ranks_path: str) -> list[bytes]:
@@ -58,8 +58,10 @@ class Model:
     chances: np.ndarray  # of each piece (row) in each language (column)
 
     def __post_init__(self):
-        self.index = {p: i for i, p in enumerate(self.pieces)}
-        self.seen: dict[bytes, int] = {}
+        # Ids of the pieces; -1 for what only begins one.
+        self.index = {p[:n]: -1 for p in self.pieces for n in range(1, len(p))}
+        self.index.update((p, i) for i, p in enumerate(self.pieces))
+        self.seen: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.languages)))
 
     def __getstate__(self):
@@ -73,12 +75,16 @@ class Model:
         """For words of one length: (start, end, word rows, piece ids) of all vocabulary pieces."""
         find, out = self.index.get, []
         n = len(words[0])
-        for end in range(1, n + 1):
-            for start in range(max(0, end - PIECE_BYTES), end):
-                ids = np.fromiter((find(w[start:end], -1) for w in words), np.int64, len(words))
-                rows = np.flatnonzero(ids >= 0)
-                if len(rows):
-                    out.append((start, end, rows, ids[rows]))
+        for start in range(n):
+            rows, open_words = np.arange(len(words)), words
+            for end in range(start + 1, min(n, start + PIECE_BYTES) + 1):
+                ids = np.fromiter([find(w[start:end], -2) for w in open_words], np.int64, len(rows))
+                if (ids >= 0).any():
+                    out.append((start, end, rows[ids >= 0], ids[ids >= 0]))
+                going_on = ids > -2
+                rows, open_words = rows[going_on], list(compress(open_words, going_on.tolist()))
+                if not open_words:
+                    break
         return out
 
     def forward(self, words: list[bytes], edges) -> np.ndarray:
@@ -105,14 +111,15 @@ class Model:
                 rest[start, rows] += flow
         return use
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         new = np.zeros((len(words), len(self.languages)))
-        by_length: dict[int, list[int]] = {}
+        by_length: dict[int, list[tuple[int, bytes]]] = {}
         for i, w in enumerate(words):
-            by_length.setdefault(len(w), []).append(i)
-        for at in by_length.values():
-            same = [words[i] for i in at]
-            new[at] = np.log(self.forward(same, self.lattice(same))[-1])
+            for part in spelled(w):
+                by_length.setdefault(len(part), []).append((i, part))
+        for parts in by_length.values():
+            at, same = zip(*parts)
+            np.add.at(new, list(at), np.log(self.forward(same, self.lattice(same))[-1]))
         if len(self.seen) + len(words) > REMEMBERED_WORDS:
             self.seen, self.scores = {}, self.scores[:0]
         self.seen.update(zip(words, range(len(self.scores), len(self.scores) + len(words))))
@@ -123,17 +130,22 @@ class Model:
         names, sure = [], []
         for lo in range(0, len(texts), 256):
             found = [words_of(t) if t else [] for t in texts[lo:lo + 256]]
-            new = set().union(*found).difference(self.seen)
-            if len(self.seen) + len(new) > REMEMBERED_WORDS:  # it will forget, so ask for all again
-                new = set().union(*found)
+            words = list(chain.from_iterable(found))
+            ids = list(map(self.seen.get, words))
+            new = {w for w, i in zip(words, ids) if i is None}
             if new:
+                if len(self.seen) + len(new) > REMEMBERED_WORDS:  # it will forget, so ask for all again
+                    new = set(words)
                 self._learn(sorted(new))
-            for words in found:
-                if not words or not self.languages:
+                ids = list(map(self.seen.__getitem__, words))
+            scores, done = self.scores[np.array(ids, np.int64)], 0
+            for n in map(len, found):
+                if not n or not self.languages:
                     names.append(UNDETERMINED)
                     sure.append(0.0)
                     continue
-                total = self.scores[np.fromiter(map(self.seen.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                total = scores[done:done + n].sum(axis=0)
+                done += n
                 best = int(total.argmax())
                 names.append(self.languages[best])
                 sure.append(float(1 / np.exp(total - total[best]).sum()))
@@ -164,9 +176,10 @@ def train(spark: SparkSession, labelled: DataFrame, ranks_path: str, sample_per_
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 seen.setdefault(lang.as_py(), Counter()).update(words_of(text.as_py()))
             for lang, words in seen.items():
+                parts = [(part, n) for word, n in words.items() for part in spelled(word)]
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(words), pa.string()), "word": pa.array(list(words), pa.binary()),
-                    "n": pa.array(list(words.values()), pa.int64())})
+                    "lang": pa.array([lang] * len(parts), pa.string()), "word": pa.array([p for p, _ in parts], pa.binary()),
+                    "n": pa.array([n for _, n in parts], pa.int64())})
 
     counted = chosen.select("text", "lang").mapInArrow(count, "lang string, word binary, n long")
     by_word = stored(counted.groupBy("word").pivot("lang", languages).agg(F.sum("n")).na.fill(0), "language-words")
