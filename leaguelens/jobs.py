@@ -392,6 +392,12 @@ def build_master(spark: SparkSession, root: str) -> DataFrame:
     return M.build_master(**master_inputs(spark, root))
 
 
+def master_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The master table of every league, built from its stored responses."""
+    from leaguelens.plans import master as M
+    return M.master_from_responses(_payloads(spark, root))
+
+
 def agg_shape(spark: SparkSession, root: str) -> DataFrame:
     from leaguelens.plans import master as M
     return M.shape(build_master(spark, root))

@@ -191,6 +191,20 @@ def scan_player_stats(payloads: DataFrame) -> DataFrame:
     return _player_stat_rows(good_responses(payloads, "players")).drop("payload_id")
 
 
+def scan_player_weeks(payloads: DataFrame) -> DataFrame:
+    """One row per player and week with its stats as a list. A player that moved to another chunk
+    between fetches counts once, as last fetched."""
+    p = good_responses(payloads, "players").select(
+        "league_key", "week", "fetched_at", "payload_id", F.explode("x.league.players.player").alias("p"))
+    stats = F.transform("p.player_stats.stats.stat", lambda s: F.struct(
+        s["stat_id"].alias("stat_id"), C.decimal_or_null(s["value"]).alias("value")))
+    week = F.struct(F.col("p.name.full").alias("player_name"), C.number_or_null(F.col("p.player_points.total")).alias("points"),
+                    stats.alias("stats"))
+    latest = p.groupBy("league_key", F.col("p.player_key").alias("player_key"), "week").agg(
+        F.max_by(week, F.struct("fetched_at", "payload_id")).alias("w"))
+    return latest.select("league_key", "player_key", "week", "w.*")
+
+
 def numeric_casts(payloads: DataFrame) -> DataFrame:
     """Each stat value of the latest players responses cast to a number, flagging text that is
     not one; empty text is an accepted NULL."""
