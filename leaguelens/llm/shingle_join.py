@@ -8,9 +8,10 @@ threshold. The join is exact:
 2. Equal sets are represented by one document. An index lists the sets that hold a rare shingle by
    size and position. Lists are blocks of one size; by the position of the shingle, the rest of a
    block is skipped once too little of the sets remains to reach the threshold.
-3. Each set is first compared with a few sets of each list. For the other pairs, answers are derived from
-   these: sets that are already connected need no comparison, and two sets whose similarities to the
-   same third set differ too much cannot link. Only what remains is compared in full.
+3. Each set is first compared with a few sets of each list, then with the list's most central one, as
+   these answers show it. For the other pairs, answers are derived from these: sets that are already
+   connected need no comparison, and two sets whose similarities to the same third set differ too much
+   cannot link. Only what remains is compared in full.
 
 Rules for odd input: a text with fewer words than a shingle is one shingle; a null or empty text has
 an empty set and links with nothing. `doc_id` must be unique; a null one links with nothing.
@@ -186,24 +187,38 @@ def compare(pairs: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
 
 
 def first_pairs(index: DataFrame, percent: int) -> DataFrame:
-    """Each set of a list with each of the list's pivots, pivots also with each other."""
+    """Each set of a list with each of the list's pivots, pivots also with each other: rows `a, b`.
+
+    The other rows have, in the columns of `index`, the lists that hold pairs without a pivot.
+    """
     def work(table: pa.Table) -> pa.Table:
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        a, b, left = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
         for size, place, doc in _lists(table):
             pivots = _pivots(doc)
+            if len(doc) > len(pivots) + 1:
+                left.append((np.full(len(doc), len(left), U64), size.astype(np.int32), place.astype(np.int32), doc))
             for turn, k in enumerate(pivots):
                 fits = _can_link(size, place, size[k], place[k], percent)
                 fits[pivots[:turn + 1]] = False
                 a.append(doc[fits])
                 b.append(np.full(int(fits.sum()), doc[k]))
         pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)], 1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        none, names = pa.nulls(len(pairs)), ("shingles", "sizes", "places", "docs")
+        found = pa.table({"a": pairs[:, 0], "b": pairs[:, 1], "bucket": none.cast(pa.int32()), **{n: none.cast(pa.binary()) for n in names}})
+        if not left:
+            return found
+        lists = {n: pa.array([np.concatenate(x).tobytes()], pa.binary()) for n, x in zip(names, zip(*left))}
+        return pa.concat_tables([found, pa.table({"a": pa.nulls(1, pa.int64()), "b": pa.nulls(1, pa.int64()),
+                                                  "bucket": table.column("bucket").slice(0, 1), **lists})])
 
-    return index.groupBy("bucket").applyInArrow(work, "a long, b long").distinct()
+    return index.groupBy("bucket").applyInArrow(
+        work, "a long, b long, bucket int, shingles binary, sizes binary, places binary, docs binary")
 
 
-def open_pairs(index: DataFrame, known: DataFrame, buckets: int, percent: int) -> DataFrame:
-    """Pairs that the first answers leave open.
+def open_pairs(index: DataFrame, known: DataFrame, percent: int, central: bool) -> DataFrame:
+    """Pairs that the answers so far leave open; if `central`, only those with the most central set of a
+    list, which has the least mean distance to the list's pivots. In a group of edited copies that is
+    the text they stem from, to which copies are more alike than to each other.
 
     `known` has for each set its component so far and the sets it was compared with (`pivots`), with
     Jaccard distances. The distance is a metric, so two sets whose distances to a common pivot
@@ -228,6 +243,14 @@ def open_pairs(index: DataFrame, known: DataFrame, buckets: int, percent: int) -
                 continue
             pivots = doc[_pivots(doc)].tolist()
             away = np.array([[0.0 if d == p else near.get(d, {}).get(p, np.nan) for p in pivots] for d in doc.tolist()])
+            if central:
+                distance = np.nan_to_num(away, nan=1.0).mean(axis=1)
+                distance[np.isin(doc, pivots)] = np.inf  # compared with all others already
+                k = int(distance.argmin())
+                fits = (groups != groups[k]) & _can_link(size, place, size[k], place[k], percent)
+                middle = int(doc[k])
+                found.update((a, middle) for a in doc[fits].tolist() if a not in near.get(middle, ()) and middle not in near.get(a, ()))
+                continue
             cuts = B.split_runs(size)
             names, counts = np.unique(groups, return_counts=True)
             # Every open pair has a member outside the largest group.
@@ -260,16 +283,20 @@ def link_documents(spark: SparkSession, docs: DataFrame, size: int = 5, percent:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = stored(index_entries(spark, sets, percent, buckets), "shingle-index")
     linked = F.expr(f"100 * common >= {percent} * (size_a + size_b - common)")
-    answers = stored(compare(first_pairs(index, percent), sets, buckets), "first-answers")
+    listed = stored(first_pairs(index, percent), "first-pairs")
+    lists = listed.filter("bucket is not null").select(index.columns)
+    answers = stored(compare(listed.filter("a is not null").select("a", "b").distinct(), sets, buckets), "first-answers")
     links = answers.filter(linked).select("a", "b")
-    so_far = components(links)
     distance = (1 - F.col("common") / (F.col("size_a") + F.col("size_b") - F.col("common"))).alias("distance")
-    pivots = answers.groupBy(F.col("a").alias("doc_id")).agg(F.collect_list(F.struct("b", distance)).alias("pivots"))
-    known = stored(sets.select("doc_id").join(pivots, "doc_id", "left").join(
-        so_far.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component_id", "doc_id").alias("component"), F.coalesce("pivots", F.array()).alias("pivots")), "known-answers")
-    rest = stored(compare(open_pairs(index, known, buckets, percent), sets, buckets), "last-answers").filter(linked)
-    joined = components(so_far.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(rest.select("a", "b")).unionByName(
-        copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
+    for central in (True, False):
+        so_far = components(links)
+        compared = answers.groupBy(F.col("a").alias("doc_id")).agg(F.collect_list(F.struct("b", distance)).alias("pivots"))
+        known = stored(sets.select("doc_id").join(compared, "doc_id", "left").join(
+            so_far.select(F.col("id").alias("doc_id"), "component_id"), "doc_id", "left").select(
+            "doc_id", F.coalesce("component_id", "doc_id").alias("component"), F.coalesce("pivots", F.array()).alias("pivots")), "known-answers")
+        new = stored(compare(open_pairs(lists, known, percent, central), sets, buckets), "more-answers")
+        answers = answers.unionByName(new)
+        links = so_far.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(new.filter(linked).select("a", "b"))
+    joined = components(links.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))))
     return every.select("doc_id", "n_shingles").join(joined, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

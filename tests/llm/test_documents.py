@@ -67,7 +67,8 @@ def test_tokens_equal_the_reference_library(spark, docs, texts, nothing):
     assert byte_bpe.round_trip_digests(spark, nothing, rank_file()).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(spark, docs, texts, nothing):
+def groups_by_all_pairs(texts):
+    """Set size and group of each text, from a comparison of every pair."""
     sets = []
     for t in texts:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -80,11 +81,36 @@ def test_near_duplicates_equal_all_pairs(spark, docs, texts, nothing):
                     root[i] = root[j] = min(root[i], root[j])
         if all(root[r] == r for r in root):
             break
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.link_documents(spark, docs).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def groups(found):
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()}
+
+
+def test_near_duplicates_equal_all_pairs(spark, docs, texts, nothing):
+    assert groups(shingle_join.link_documents(spark, docs)) == groups_by_all_pairs(texts)
     assert shingle_join.link_documents(spark, nothing).count() == 0
 
 
+def test_copies_that_only_their_original_links(spark):
+    rng = random.Random(3)
+    texts = []
+    for name in ("a", "b"):
+        original = [f"{name}{i}" for i in range(120)]
+        copies = [original]
+        for n in range(50):
+            copy = list(original)
+            for at in rng.sample(range(5, 115), 3 + n % 3):
+                copy[at] = f"edit{n}-{at}"
+            copies.append(copy)
+        texts += [" ".join(c) for c in copies]
+    rng.shuffle(texts)
+    want = groups_by_all_pairs(texts)
+    assert 2 < len({g for _, g in want.values()}) < 100
+    assert groups(shingle_join.link_documents(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))) == want
+
+
 def test_repeats_equal_a_scan_in_order(spark, docs, texts, nothing):
     seen, want = set(), {}
     for i, t in enumerate(texts):
