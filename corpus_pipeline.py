@@ -17,11 +17,12 @@ from leaguelens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language cannot be told because they hold no letters; name the language
-    of the others by the model, where it was missing."""
+    """Drop documents without letters; name the language of the others by the model, where it was
+    missing. It stays null if no document has a language to learn from."""
     model = language_id.train(spark, docs.select("doc_id", "text", "lang"), rank_file("byte_bpe_multi_50k"))
-    known = language_id.identify(spark, docs, model).filter(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    told = F.col("lang_pred") != language_id.UNDETERMINED
+    lettered = language_id.identify(spark, docs, model).filter(told | F.col("text").rlike(r"\p{L}"))
+    return lettered.withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
