@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or thin out each source to its weight."""
-    return source_mix.repeat_documents(docs, stored(source_mix.mix_sources(docs, SOURCE_WEIGHTS, MAX_EPOCHS), "mix"))
+    return source_mix.mixed_documents(docs, SOURCE_WEIGHTS, MAX_EPOCHS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

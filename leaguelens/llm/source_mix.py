@@ -56,17 +56,18 @@ def source_targets(sources: DataFrame, weights: list[float], max_epochs: float =
         F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap")))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 1,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns `doc_id, source, size, source_size, target, taken`. `taken` is `size` times the whole
+    Returns `doc_id, source, size, source_size, target, taken` and the columns in `keep`. `taken` is `size` times the whole
     repetitions, plus `size` again if the document is in the fractional sample (or a part of it at
     the sample's edge). The sample follows a seeded hash order. Bucket totals locate its edge, so
     only the edge's bucket is sorted, never a whole source.
     """
     sized = stored(docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "mix-sizes")
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), *keep), "mix-sizes")
     bucket = F.pmod("draw", F.lit(SAMPLE_BUCKETS))
     sums = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     totals = sums.groupBy("source").agg(F.sum("words").alias("source_size"))
@@ -82,27 +83,37 @@ def mix_sources(docs: DataFrame, weights: list[float], max_epochs: float = 3.0,
     # that holds a third of all rows is spread over its buckets.
     a, b = sized.withColumn("bucket", bucket).alias("a"), edges.alias("b")
     joined = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & F.col("a.source").eqNullSafe(F.col("b.source"))).select(
-        "a.doc_id", "a.source", "a.size", "a.draw", "a.bucket", "b.source_size", "b.target", "b.whole",
+        "a.doc_id", "a.source", "a.size", "a.draw", "a.bucket", "b.source_size", "b.target", "b.whole", *[f"a.{c}" for c in keep],
         (F.col("b.rest") - F.col("b.before")).alias("room"), "b.words")
     on_edge = (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    in_order = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size").rowsBetween(
+    in_order = Window.partitionBy("source", "bucket").orderBy("draw", "doc_id", "size", *keep).rowsBetween(
         Window.unboundedPreceding, -1)
     inner = joined.filter(on_edge).withColumn("part", F.greatest(F.lit(0), F.least(
         F.col("size"), F.col("room") - F.coalesce(F.sum("size").over(in_order), F.lit(0)))))
     outer = joined.filter(~on_edge).withColumn("part", F.when(F.col("room") > 0, F.col("size")).otherwise(0))
     return reduce(DataFrame.unionByName, [inner, outer]).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") * F.col("size") + F.col("part")).cast("long").alias("taken"))
+        (F.col("whole") * F.col("size") + F.col("part")).cast("long").alias("taken"), *keep)
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: list[float], max_epochs: float = 3.0) -> DataFrame:
+    """The mixed corpus of any documents, also of repeated rows and rows without a `doc_id`.
+
+    Each row gets a key of its own, stored so that it stays the same, and meets what the mix takes of it.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    mix = stored(mix_sources(rows, weights, max_epochs, keep=("_row",)), "mix")
+    return repeat_documents(rows, mix, "_row").select(*docs.columns)
+
+
+def repeat_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of `docs`.
 
-    The last repetition of a document taken in part holds its first words only. `doc_id` must be
-    unique and not null; documents without words are not in the mix.
+    The last repetition of a document taken in part holds its first words only. `key`, a column
+    of both tables, must be unique and not null; documents without words are not in the mix.
     """
-    taken = mix.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn(
+    taken = mix.filter("taken > 0").select(F.col(key).alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    joined = docs.join(taken, docs[key] == taken["_id"]).withColumn(
         "_words", F.explode(F.expr("""concat(array_repeat(_size, cast(_taken div _size as int)),
                                               filter(array(_taken % _size), x -> x > 0))""")))
     head = F.regexp_extract("text", r"\A[\x20\x09-\x0D]*", 0)

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on odd documents. All texts here are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -8,3 +10,10 @@ def test_documents_stay_without_any_known_language(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted((r["doc_id"], r["text"], r["lang"]) for r in got) == [(0, texts[0], None), (1, texts[1], None)]
+
+
+def test_mix_takes_repeated_rows_and_rows_without_id_once_each(spark):
+    rows = [(1, "a b c d", "x")] * 3 + [(None, "e f g", "x"), (None, "h i", "x"), (2, "j", "x"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n_chars", F.length("text"))
+    got = corpus_pipeline.mix_sources(spark, docs, "").collect()  # a single source is taken as it is
+    assert sorted(r["text"] for r in got) == ["a b c d"] * 3 + ["e f g", "h i", "j"]
