@@ -65,33 +65,41 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-# Regions that the random field reads: this many characters around each number or at sign. A region
-# longer than `LONGEST_REGION`, as in a table of numbers, goes on as a new one at its next number.
-AROUND = 24
-LONGEST_REGION = 4000
+# The random field reads a region around each number or at sign: as many tokens as the longest candidate
+# span has, so no span is cut. Features are computed for about `LONGEST_PART` characters at a time.
+LONGEST_PART = 4000
 LONGEST_TOKENS = 16
 _tokens = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S).finditer
+_reach = re.compile(r"(?:[0-9]++|[^\W\d_]++|\s++|.){0,%d}+" % LONGEST_TOKENS, re.S).match
 _cues = [re.compile(p, re.I) for p in (
     r"\b(?:e-?mail|contact|write|courriel|correo)\W*$", r"\b(?:ip|host|server|address|adresse)\W*$",
     r"\b(?:card|visa|credit|karte|carte|tarjeta)\W*$", r"\b(?:tel|phone|call|fax|mobile|telefon|telefono)\w*\W*$")]
 
 
+def start_before(text: str, at: int, floor: int) -> int:
+    """Where the last `LONGEST_TOKENS` tokens before `at` start, or `floor` if that is later."""
+    width = 96
+    while True:
+        low = max(floor, at - width)
+        length = _reach(text[low:at][::-1]).end()  # tokens are the same when read backwards
+        if low == floor or length < at - low:
+            return at - length
+        width *= 8
+
+
 def regions(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the stretches of a text that may hold personal data, in order."""
-    start, last = 0, None
+    start, end = 0, -1
     for sign in _signs(text):
-        at = sign.start()
-        if last is None:
-            start = max(0, at - AROUND)
-        elif at - last > AROUND:
-            yield start, last + AROUND
-            start = max(last + AROUND, at - AROUND)
-        elif at - start > LONGEST_REGION:
-            yield start, at
-            start = at
-        last = sign.end()
-    if last is not None:
-        yield start, min(len(text), last + AROUND)
+        if sign.start() >= end:
+            begin = start_before(text, sign.start(), max(end, 0))
+            if begin > end:
+                if end >= 0:
+                    yield start, end
+                start = begin
+        end = _reach(text, sign.end()).end()
+    if end >= 0:
+        yield start, end
 
 
 def cues_before(text: str, start: int) -> list[bool]:
@@ -118,20 +126,22 @@ def span_features(text: str, start: int, end: int, cues: list[bool]) -> list[boo
         not letters and bool(re.fullmatch(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", span)),
         bool(re.search(r"[^\w .@()+-]|\s\s", span)), not letters and len(groups) == 1,
         inner(before), inner(after), before in ("+", "(", "-", ".", "/", "=", '"') and bool(before),
+        text.startswith(" dot ", end),
         *cues]
 
 
-N_FEATURES = 19 + len(_cues)
+N_FEATURES = 20 + len(_cues)
 
 
-def candidates(text: str, taken: bytes = b"") -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token bounds of a region, the candidate spans as token ranges, and their features.
+def candidates(text: str, taken: bytes = b"", lo: int = 0, hi: int | None = None) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
+    """Token bounds of a text from `lo` to `hi`, the candidate spans as token ranges, and their features.
 
-    A candidate has at most `LONGEST_TOKENS` tokens, starts and ends on text, holds a digit or an at
-    sign or spells one, and touches no character that is marked by a 1 in `taken`.
+    A candidate has at most `LONGEST_TOKENS` tokens, starts and ends on text, and touches no character
+    that is marked by a 1 in `taken`. It holds an at sign or spells one, or has several numbers.
     """
-    tokens = list(_tokens(text))
-    bounds = [m.start() for m in tokens] + [len(text)]
+    hi = len(text) if hi is None else hi
+    tokens = list(_tokens(text, lo, hi))
+    bounds = [m.start() for m in tokens] + [hi]
     free = [taken.find(1, m.start(), m.end()) < 0 for m in tokens]
     starts = [f and (m[0][0].isalnum() or m[0] in "+(") for m, f in zip(tokens, free)]
     spans, features = [], []
@@ -227,18 +237,44 @@ def fit(regions: list[str], rounds: int = 80, rate: float = 0.8, penalty: float
     return weights
 
 
+def worthwhile_spans(text: str, taken: bytes, weights: np.ndarray, caution: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start, end and scores of the candidates that score above 0 as some kind, by start. A long region,
+    as in a table of numbers, is read in parts; each sees the spans that begin in it to their end."""
+    for lo, hi in regions(text):
+        while lo < hi:
+            cut = next(_tokens(text, lo + LONGEST_PART)).end() if hi - lo > LONGEST_PART else hi
+            bounds, spans, features = candidates(text, taken, lo, min(hi, _reach(text, cut).end()))
+            scores = features @ weights.T - caution
+            for k in np.flatnonzero(scores.max(axis=1) > 0):
+                i, j = spans[k]
+                if bounds[i] < cut:
+                    yield bounds[i], bounds[j], scores[k]
+            lo = cut
+
+
+def chosen_spans(group: list[tuple[int, int, np.ndarray]]) -> list[Span]:
+    """The best choice among spans that overlap."""
+    places = sorted({x for a, b, _ in group for x in (a, b)})
+    at = {x: i for i, x in enumerate(places)}
+    best = best_spans(len(places) - 1, [(at[a], at[b]) for a, b, _ in group], np.array([s for _, _, s in group]))
+    return [(kind, places[i], places[j]) for kind, i, j in best]
+
+
 def all_spans(text: str, weights: np.ndarray, caution: float = 1.0) -> tuple[list[Span], list[Span]]:
     """The patterns' spans, and those with the field's additions. `caution` is a cost per added span."""
     base = pattern_spans(text)
     taken = bytearray(len(text) if base else 0)
     for _, a, b in base:
         taken[a:b] = b"\1" * (b - a)
-    added = []
-    for lo, hi in regions(text):
-        bounds, spans, features = candidates(text[lo:hi], taken[lo:hi])
-        if spans:
-            added += [(kind, lo + bounds[i], lo + bounds[j]) for kind, i, j in
-                      best_spans(len(bounds) - 1, spans, features @ weights.T - caution)]
+    added, group, end = [], [], 0
+    for span in worthwhile_spans(text, taken, weights, caution):
+        if group and span[0] >= end:  # no span crosses this place, so both sides are chosen apart
+            added += chosen_spans(group)
+            group = []
+        group.append(span)
+        end = max(end, span[1])
+    if group:
+        added += chosen_spans(group)
     return base, sorted(base + added) if added else base
 
 

@@ -207,3 +207,28 @@ def test_field_finds_what_patterns_miss(spark):
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     clean = {r["doc_id"]: r["text"] for r in personal_data.redact(personal_data.find_personal_data(spark, docs, weights)).collect()}
     assert clean == {1: "call <PHONE> or <PHONE>, not version 4.0", 2: None, 3: ""}
+
+
+def test_field_sees_whole_spans():
+    rng = random.Random(1)  # invented numbers and addresses
+    number = lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    weights = personal_data.fit([f"word {number()} word" if i % 2 else f"write x{i}@mail{i}.example.com today" for i in range(80)]
+                                + [f"write to x{i}@mail.example.com" for i in range(81)])
+    found = lambda text: [text[a:b] for _, a, b in personal_data.all_spans(text, weights)[1]]
+    assert found("write to smith at mail dot university dot edu") == ["smith at mail dot university dot edu"]
+    contacts = [f"555-{rng.randint(100, 999)}-{rng.randint(1000, 9999)}" for _ in range(1200)]
+    assert found("; ".join(contacts)) == contacts
+
+
+def test_every_candidate_lies_in_one_region():
+    rng = random.Random(4)
+    parts = ["word", " ", " ", "  ", "\n", "12", "5551234", "@", " at ", ".", "-", "antidisestablishmentarianism" * 5]
+    for _ in range(400):
+        text = "".join(rng.choices(parts, [20, 20, 9, 2, 2, 1, 1, 1, 1, 3, 1, 1], k=rng.randint(0, 120)))
+        regions = list(personal_data.regions(text))
+        assert all(a[1] < b[0] for a, b in zip(regions, regions[1:]))
+        tokens = [(m.start(), m.end()) for m in re.finditer(r"[0-9]+|[^\W\d_]+|\s+|.", text, re.S)]
+        for sign in re.finditer("[0-9]+|@| at ", text):
+            near = [k for k, (a, b) in enumerate(tokens) if a < sign.end() and b > sign.start()]
+            first, last = tokens[max(0, near[-1] - 15)][0], tokens[min(len(tokens), near[0] + 16) - 1][1]
+            assert any(a <= first and last <= b for a, b in regions), text
