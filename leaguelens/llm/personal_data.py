@@ -102,6 +102,14 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+_quad = re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}").fullmatch
+_address = re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+").fullmatch
+_spelled = re.compile(r"[\w.%+-]+ at \w+(?: dot \w+)+").fullmatch
+_grouped = re.compile(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}").fullmatch
+_unusual = re.compile(r"[^\w .@()+-]|\s\s").search
+_between = re.compile(r"\D+").split
+
+
 def cues_before(text: str, start: int) -> list[bool]:
     """Which kinds of personal data the words before a span announce."""
     before = text[max(0, start - 16):start]
@@ -113,18 +121,17 @@ def span_features(text: str, start: int, end: int, cues: list[bool]) -> list[boo
     span = text[start:end]
     digits = _not_digit.sub("", span)
     n, letters = len(digits), any(c.isalpha() for c in span)
-    quad = re.fullmatch(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", span)
+    quad = not letters and _quad(span)
     before, after = text[start - 1:start], text[end:end + 1]
     inner = lambda c: bool(c) and (c.isalnum() or c in "@_")
-    groups = re.split(r"\D+", span)
+    groups = _between(span) if not letters else []
     return [
         True, letters, n < 7, 7 <= n <= 8, 9 <= n <= 12, 13 <= n <= 19, n > 19,
         bool(quad) and all(int(g) <= 255 for g in groups), bool(quad),
-        bool(re.fullmatch(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+", span)),
-        bool(re.fullmatch(r"[\w.%+-]+ at \w+(?: dot \w+)+", span)),
+        "@" in span and bool(_address(span)), " dot " in span and bool(_spelled(span)),
         not letters and 13 <= n <= 19 and luhn(digits), not letters and span[0] == "+",
-        not letters and bool(re.fullmatch(r"(?:\+?[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}", span)),
-        bool(re.search(r"[^\w .@()+-]|\s\s", span)), not letters and len(groups) == 1,
+        not letters and bool(_grouped(span)),
+        bool(_unusual(span)), not letters and len(groups) == 1,
         inner(before), inner(after), before in ("+", "(", "-", ".", "/", "=", '"') and bool(before),
         text.startswith(" dot ", end),
         *cues]
@@ -137,7 +144,8 @@ def candidates(text: str, taken: bytes = b"", lo: int = 0, hi: int | None = None
     """Token bounds of a text from `lo` to `hi`, the candidate spans as token ranges, and their features.
 
     A candidate has at most `LONGEST_TOKENS` tokens, starts and ends on text, and touches no character
-    that is marked by a 1 in `taken`. It holds an at sign or spells one, or has several numbers.
+    that is marked by a 1 in `taken`. It holds an at sign or spells one, has several numbers, or is
+    one number as long as those of phones and cards.
     """
     hi = len(text) if hi is None else hi
     tokens = list(_tokens(text, lo, hi))
@@ -154,7 +162,7 @@ def candidates(text: str, taken: bytes = b"", lo: int = 0, hi: int | None = None
                 break
             word = tokens[j][0]
             sign += word[0].isdigit() + 6 * (word == "@" or word == "at") + (len(word) > 3 and word[0].isdigit())
-            if word[0].isalnum() and sign >= 3:
+            if word[0].isalnum() and (sign >= 3 or i == j and word[0].isdigit() and 7 <= len(word) <= 19):
                 spans.append((i, j + 1))
                 cues = cues or cues_before(text, bounds[i])
                 features.append(span_features(text, bounds[i], bounds[j + 1], cues))
@@ -188,7 +196,8 @@ def best_spans(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list
 def fit(regions: list[str], rounds: int = 80, rate: float = 0.8, penalty: float = 0.01) -> np.ndarray:
     """Weights (kinds by features) that maximize the likelihood of the patterns' spans in `regions`.
 
-    Every other e-mail address and phone number is rewritten without its sign, at the same label.
+    Every other e-mail address and phone number is rewritten without its sign, at the same label;
+    half of these phone numbers also lose what separates their digits.
     """
     weights = np.zeros((len(KINDS), N_FEATURES))
     cases = []
@@ -199,6 +208,8 @@ def fit(regions: list[str], rounds: int = 80, rate: float = 0.8, penalty: float
             new = (text[a:b].replace("@", " at ").replace(".", " dot ") if kind == 0 else re.sub(r"^\+[0-9]{1,3} ?", "", text[a:b]))
             if kind == 0:
                 new = re.sub(r"^(.*) dot (.* at )", r"\1.\2", new)
+            elif number % 4 == 3:
+                new = _not_digit.sub("", new)
             text, gold = text[:a] + new + text[b:], [(kind, a, a + len(new))]
         bounds, spans, features = candidates(text)
         at = {(bounds[i], bounds[j]): k for k, (i, j) in enumerate(spans)}

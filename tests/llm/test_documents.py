@@ -232,3 +232,11 @@ def test_every_candidate_lies_in_one_region():
             near = [k for k, (a, b) in enumerate(tokens) if a < sign.end() and b > sign.start()]
             first, last = tokens[max(0, near[-1] - 15)][0], tokens[min(len(tokens), near[0] + 16) - 1][1]
             assert any(a <= first and last <= b for a, b in regions), text
+
+
+def test_field_finds_a_number_without_separators():
+    rng = random.Random(1)  # invented numbers
+    number = lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    weights = personal_data.fit([f"call {number()} today" for _ in range(80)] + [f"version {i}.{i} of 20{i}" for i in range(10, 40)])
+    text = "call 5551234567"
+    assert [text[a:b] for _, a, b in personal_data.all_spans(text, weights)[1]] == ["5551234567"]
