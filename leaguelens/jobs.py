@@ -469,7 +469,8 @@ def scoring_weights_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def playoff_odds_simulation(spark: SparkSession, root: str) -> DataFrame:
     from leaguelens.operators import models as MD
-    return MD.playoff_odds_simulation(read_table(spark, root, "scores"), read_table(spark, root, "standings"))
+    return MD.playoff_odds_simulation(read_table(spark, root, "scores"), read_table(spark, root, "standings"),
+                                      read_table(spark, root, "league_schedule"))
 
 
 def sink_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -153,9 +153,9 @@ ODDS_SCHEMA = T.StructType([
 ])
 
 
-def _simulate(pdf: pd.DataFrame, sims: int, seed: int) -> pd.DataFrame:
+def _simulate(pdf: pd.DataFrame, places: int, sims: int, seed: int) -> pd.DataFrame:
     played = pdf[pdf["kind"] == "played"]
-    left = pdf[pdf["kind"] == "left"]
+    left = pdf[pdf["kind"] == "left"].sort_values(["team_key", "opp_key"])
     teams = sorted(set(played["team_key"].dropna()) | set(left["team_key"].dropna()) | set(left["opp_key"].dropna()))
     idx = {t: i for i, t in enumerate(teams)}
     n = len(teams)
@@ -180,11 +180,10 @@ def _simulate(pdf: pd.DataFrame, sims: int, seed: int) -> pd.DataFrame:
         total_w[:, ib] += (sb > sa) + 0.5 * (sa == sb)
         total_p[:, ia] += sa
         total_p[:, ib] += sb
-    slots = int(pdf["slots"].iat[0])
     # Rank by wins, then points for, as standings do.
     order = np.lexsort(np.stack([-total_p, -total_w]), axis=-1)
     made = np.zeros((sims, n), dtype=bool)
-    np.put_along_axis(made, order[:, :slots], True, axis=1)
+    np.put_along_axis(made, order[:, :places], True, axis=1)
     final = dict(zip(pdf.loc[pdf["kind"] == "seed", "team_key"], pdf.loc[pdf["kind"] == "seed", "made"]))
     return pd.DataFrame({
         "league_key": pdf["league_key"].iat[0], "pulled_at": pdf["pulled_at"].iat[0], "team_key": teams,
@@ -192,44 +191,44 @@ def _simulate(pdf: pd.DataFrame, sims: int, seed: int) -> pd.DataFrame:
         "made_playoffs": [bool(final[t]) if t in final and final[t] is not None else None for t in teams]})
 
 
-def playoff_odds_simulation(scores: DataFrame, standings: DataFrame, sims: int = 2000, seed: int = 11) -> DataFrame:
+def playoff_odds_simulation(scores: DataFrame, standings: DataFrame, schedule: DataFrame, places: int = 6,
+                            sims: int = 2000, seed: int = 11) -> DataFrame:
     """Each team's chance of making the playoffs, from every mid-season pull of a league.
 
-    Games already played in the mid-season pull count as they were; the rest of the regular
-    season (the league's final pull schedule after that week) is simulated with each team's
-    scoring so far. The playoff field size and the actual outcome come from the final standings.
+    A pull is mid-season if it leaves games of the league's `schedule` open. Games that are over count as they were; one without a winner is over if the
+    pull has a later week, and goes by points. The other scheduled games are simulated with each
+    team's scoring so far. The best `places` teams make the playoffs. `made_playoffs` is the actual
+    outcome, null until a later pull of the standings has seeds.
     """
-    scores = scores.dropDuplicates()
-    reg = G.regular_season(scores)
-    weeks = reg.groupBy("league_key", "pulled_at").agg(F.max("week").alias("through"))
-    final_pull = scores.groupBy("league_key").agg(F.max("pulled_at").alias("final_at"))
-    final_weeks = (weeks.join(final_pull, "league_key").where(F.col("pulled_at") == F.col("final_at"))
-                   .select("league_key", F.col("through").alias("season_weeks"), "final_at"))
-    mid = (weeks.join(final_weeks, "league_key").where(F.col("through") < F.col("season_weeks"))
-           .select("league_key", "pulled_at", "through", "final_at"))
-    std = standings.dropDuplicates()
-    latest_std = std.join(std.groupBy("league_key").agg(F.max("pulled_at").alias("pulled_at")),
-                          ["league_key", "pulled_at"], "left_semi")
-    slots = latest_std.groupBy("league_key").agg(F.count("playoff_seed").alias("slots")).where(F.col("slots") > 0)
-
-    played = (G.sides(reg.where(~F.col("is_playoffs")), keep=("league_key", "pulled_at", "week", "is_tied", "winner_key"))
-              .join(mid, ["league_key", "pulled_at"]).where(F.col("week") <= F.col("through"))
-              .where(F.col("act").isNotNull())
-              .select("league_key", "pulled_at", F.lit("played").alias("kind"), "team_key",
-                      F.lit(None).cast("string").alias("opp_key"), "act",
-                      F.when(F.col("is_tied"), 0.5).when(F.col("team_key") == F.col("winner_key"), 1.0)
-                      .otherwise(0.0).alias("win"), F.lit(None).cast("boolean").alias("made")))
-    left = (reg.join(mid.withColumnRenamed("pulled_at", "mid_at"), "league_key")
-            .where((F.col("pulled_at") == F.col("final_at")) & (F.col("week") > F.col("through")))
-            .select("league_key", F.col("mid_at").alias("pulled_at"), F.lit("left").alias("kind"),
-                    F.col("team_1_key").alias("team_key"), F.col("team_2_key").alias("opp_key"),
-                    F.lit(None).cast("double").alias("act"), F.lit(None).cast("double").alias("win"),
-                    F.lit(None).cast("boolean").alias("made")))
-    seeds = (latest_std.join(mid.select("league_key", "pulled_at").withColumnRenamed("pulled_at", "mid_at"), "league_key")
-             .select("league_key", F.col("mid_at").alias("pulled_at"), F.lit("seed").alias("kind"), "team_key",
-                     F.lit(None).cast("string").alias("opp_key"), F.lit(None).cast("double").alias("act"),
-                     F.lit(None).cast("double").alias("win"), F.col("playoff_seed").isNotNull().alias("made")))
-    rows = played.unionByName(left).unionByName(seeds).join(slots, "league_key")
-    rows = rows.repartition(python_parallelism(rows.sparkSession), "league_key", "pulled_at")
-    return rows.groupBy("league_key", "pulled_at").applyInPandas(
-        lambda pdf: _simulate(pdf, sims, seed), schema=ODDS_SCHEMA)
+    scores, pull = scores.dropDuplicates(), ["league_key", "pulled_at"]
+    games = schedule.where(F.col("team_1_key").isNotNull() & F.col("team_2_key").isNotNull()).select(
+        "league_key", "week", "team_1_key", "team_2_key").dropDuplicates()
+    last = games.groupBy("league_key").agg(F.max("week").alias("last_week"))
+    pulls = scores.groupBy(*pull).agg(F.max("week").alias("through")).join(last, "league_key").where(
+        F.col("through") <= F.col("last_week")).select(*pull, "through")
+    over = F.col("is_tied") | F.col("winner_key").isNotNull() | (F.col("week") < F.col("through"))
+    win = F.when(F.col("is_tied") | F.col("winner_key").isNull() & (F.col("act") == F.col("opp_act")), 0.5).when(
+        F.coalesce(F.col("team_key") == F.col("winner_key"), F.col("act") > F.col("opp_act")), 1.0).otherwise(0.0)
+    done = (G.sides(G.regular_season(scores).join(pulls, pull).where(over), keep=(*pull, "week", "is_tied", "winner_key"))
+            .where(F.col("act").isNotNull() & F.col("opp_act").isNotNull())
+            .select(*pull, "week", "team_key", "act", win.alias("win")))
+    left = games.join(pulls.select(*pull), "league_key").join(
+        done.select(*pull, "week", F.col("team_key").alias("team_1_key")), [*pull, "week", "team_1_key"], "left_anti")
+    mid = left.select(*pull).distinct()
+
+    seeded = standings.where(F.col("playoff_seed").isNotNull()).groupBy("league_key").agg(F.max("pulled_at").alias("pulled_at"))
+    outcome = standings.join(seeded, pull, "left_semi").select(
+        "league_key", F.col("pulled_at").alias("final_at"), "team_key", F.col("playoff_seed").isNotNull().alias("made")).dropDuplicates()
+    seeds = mid.join(outcome, "league_key").where(F.col("final_at") > F.col("pulled_at"))
+
+    none = lambda kind: F.lit(None).cast(kind)
+    rows = done.join(mid, pull, "left_semi").select(
+        *pull, F.lit("played").alias("kind"), "team_key", none("string").alias("opp_key"), "act", "win", none("boolean").alias("made"))
+    rows = rows.unionByName(left.select(
+        *pull, F.lit("left").alias("kind"), F.col("team_1_key").alias("team_key"), F.col("team_2_key").alias("opp_key"),
+        none("double").alias("act"), none("double").alias("win"), none("boolean").alias("made")))
+    rows = rows.unionByName(seeds.select(
+        *pull, F.lit("seed").alias("kind"), "team_key", none("string").alias("opp_key"),
+        none("double").alias("act"), none("double").alias("win"), "made"))
+    rows = rows.repartition(python_parallelism(rows.sparkSession), *pull)
+    return rows.groupBy(*pull).applyInPandas(lambda pdf: _simulate(pdf, places, sims, seed), schema=ODDS_SCHEMA)

@@ -171,3 +171,16 @@ def test_playoff_odds_are_probabilities(spark, dataset):
     assert got.playoff_odds.between(0, 1).all()
     for _, g in got.groupby(["league_key", "pulled_at"]):
         assert g.playoff_odds.sum() == pytest.approx(round(g.playoff_odds.sum()), abs=1e-9)
+
+
+def test_playoff_odds_of_leagues_still_in_season(spark, dataset):
+    root, duck = dataset
+    got = jobs.playoff_odds_simulation(spark, root).toPandas()
+    polled = got[got.league_key == "914.l.3580246"]  # its latest pull is mid-season
+    pulls = duck.execute("SELECT count(DISTINCT pulled_at) FROM scores WHERE league_key = '914.l.3580246'").fetchone()[0]
+    assert len(polled) == 12 * pulls and polled.made_playoffs.isna().all()
+    assert (polled.groupby("pulled_at").playoff_odds.sum() - 6).abs().max() < 1e-9
+    scored = got[got.made_playoffs.notna()]
+    if len(scored):  # odds tell more than the share of places does
+        made = scored.made_playoffs.astype(float)
+        assert ((scored.playoff_odds - made) ** 2).mean() < ((0.5 - made) ** 2).mean()
