@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaguelens.llm.tables import resident
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same for texts of the Latin blocks (up to U+024F) only, where the standard library's faster
@@ -162,18 +164,6 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(vocabulary) -> Encoder:
-    """One encoder for each Python process and broadcast vocabulary."""
-    key = vocabulary._jbroadcast.id() if getattr(vocabulary, "_jbroadcast", None) else id(vocabulary.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(vocabulary.value)
-    return _encoders[key]
-
-
 def _append(df: DataFrame, names: list[str], kinds: list[T.DataType], work) -> DataFrame:
     """Run `work(column) -> arrays` over batches of one input column, keeping all columns."""
     schema = T.StructType([f for f in df.schema.fields if f.name not in names]
@@ -195,7 +185,7 @@ def encode(spark: SparkSession, docs: DataFrame, ranks_path: str, text_column: s
     vocabulary = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def work(batch: pa.RecordBatch) -> list[pa.Array]:
-        encoder = _encoder(vocabulary)
+        encoder = resident(("encoder", ranks_path), lambda: Encoder(vocabulary.value))
         packed = [encoder.encode(t.as_py() or "") for t in batch.column(text_column)]
         return [pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary())]
 

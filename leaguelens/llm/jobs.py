@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm import (byte_bpe, chat_format, embedding_dedup, language_id, personal_data, phrase_fingerprint,
-                            shingle_join, source_mix, substring_dedup, warc)
+                            secret_scan, shingle_join, source_mix, substring_dedup, token_alignment, warc)
 from leaguelens.sources.tables import read_table
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -85,3 +85,21 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count of every document and the near-duplicate group it belongs to."""
     return shingle_join.link_documents(spark, read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary correspond in each document."""
+    file = lambda name: os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = token_alignment.align_documents(spark, docs, file("byte_bpe_50k.json"), file("piece_bpe_32k.model"))
+    return found.withColumn("groups", F.coalesce(F.sha2("groups", 256), F.lit(""))).withColumnRenamed("groups", "groups_sha256")
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in all documents: counts per pattern and the spans."""
+    found = secret_scan.find_secrets(spark, read_table(spark, root, "documents").select("doc_id", "text"), rank_file())
+    kinds = secret_scan.KINDS[:3]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *[count(kind) for kind in kinds], F.sha2(secret_scan.spans_text(base), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("secrets")).alias("spans"))

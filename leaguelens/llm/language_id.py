@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm.byte_bpe import read_ranks
-from leaguelens.llm.tables import stored
+from leaguelens.llm.tables import resident, stored
 
 UNDETERMINED = "und"
 LONGEST = 40

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,19 @@ from leaguelens.session import fresh_folder
 
 BLOCK_BYTES = 16 << 20
 
+_resident: dict[Hashable, Any] = {}
+
+
+def resident(key: Hashable, build: Callable[[], Any]) -> Any:
+    """A large object, such as a vocabulary or model, kept for all tasks of a Python worker.
+
+    Workers outlive jobs, so only the latest object stays; the one before it is let go first.
+    """
+    if key not in _resident:
+        _resident.clear()
+        _resident[key] = build()
+    return _resident[key]
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table once to the shared checkpoint folder and read it back.
