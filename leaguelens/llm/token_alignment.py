@@ -5,11 +5,10 @@ between two cuts lies a group of tokens that correspond. To find the cuts, the e
 into a dictionary from end to index, and the common ends, in order, slice both lists. Within a
 group, tokens whose bytes overlap are linked.
 
-Neither vocabulary joins a character with a following space or line break, so a text is aligned in
-units that begin at these, and frequent units are aligned once. How often two ids are linked in the
-whole corpus is summed in two steps: each block of documents counts its own pairs, sends them to
-buckets chosen by the pair, and is told the sums in return. Nothing of the corpus's size reaches one
-task or the driver; only each id's highest count does, whose number the vocabulary bounds.
+Neither vocabulary joins a letter with a sign or space after it, so a text is aligned in units that
+end there, and frequent units are aligned once. Documents are packed into chunks that name each of
+their units once and list the id pairs that are linked in them. How often two ids are linked in the whole
+corpus is then a plain sum over the chunks' pairs, and each chunk is told the sums of its own.
 
 Rules for odd input: null and empty texts, and those that a tokenizer does not spell byte by byte,
 have no tokens: their counts are 0 and `groups` is null. Repeated rows each count.
@@ -19,22 +18,27 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain, compress, count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from leaguelens.llm import blocks as B
-from leaguelens.llm.hashing import U64, mix
 from leaguelens.llm.tables import resident, stored
 
-CHUNK_CHARS = 2 << 20
+CHUNK_CHARS = 4 << 20
 REMEMBERED_UNITS = 150_000
-BLOCKS_PER_BUCKET = 16
-_units = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*").findall
+UNSPELLED = (0, 0, 0, "", b"")
+# Letters and digits of the Latin blocks. A unit ends after them, if no word character follows, and before
+# a space or line break.
+_WORD = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+_units = re.compile(rf"\s*(?:[^\s{_WORD}]+|[{_WORD}]++(?=\w)|[^\S \n]\s*)*[{_WORD}]*").findall
+_crosses = re.compile(rf"[{_WORD}]\W|[^\s▁][▁ \n]").search
 
 
 def shown_bytes() -> dict[str, int]:
@@ -45,42 +49,38 @@ def shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def align(a_lengths: list[int], b_lengths: list[int]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
-    """Groups as slices of both lists, and the links between overlapping tokens as pairs of indexes."""
-    end, a_ends, b_ends = 0, {}, {}
-    for i, n in enumerate(a_lengths):
-        end += n
-        a_ends[end] = i
-    end = 0
-    for j, n in enumerate(b_lengths):
-        end += n
-        b_ends[end] = j
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        a_stop, b_stop = a_ends[end] + 1, b_ends[end] + 1
-        groups.append((i, a_stop, j, b_stop))
-        left = a_lengths[i] - b_lengths[j]  # the slice's tokens in step; what is left of the longer one
-        links.append((i, j))
-        while i + 1 < a_stop or j + 1 < b_stop:
-            if left <= 0:
-                i += 1
-                left += a_lengths[i]
-            else:
-                j += 1
-                left -= b_lengths[j]
-            links.append((i, j))
-        i, j = a_stop, b_stop
-    return groups, links
+def align(a_lengths: list[int], b_lengths: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Groups of tokens between common ends, given the tokens' lengths: the end, and a slice of each list."""
+    a_ends = dict(zip(accumulate(a_lengths), count(1)))
+    b_ends = dict(zip(accumulate(b_lengths), count(1)))
+    ends = sorted(a_ends.keys() & b_ends.keys())
+    a_stops, b_stops = list(map(a_ends.__getitem__, ends)), list(map(b_ends.__getitem__, ends))
+    return zip(ends, [0, *a_stops], a_stops, [0, *b_stops], b_stops)
+
+
+def overlaps(a_lengths: list[int], b_lengths: list[int]) -> Iterator[tuple[int, int]]:
+    """Places of the tokens of one group whose bytes overlap."""
+    i = j = 0
+    ahead = a_lengths[0] - b_lengths[0]  # how far A's token reaches beyond B's
+    yield 0, 0
+    while ahead:
+        if ahead < 0:
+            i += 1
+            ahead += a_lengths[i]
+        else:
+            j += 1
+            ahead -= b_lengths[j]
+        yield i, j
 
 
 class Aligner:
-    """Two tokenizers and the units they aligned: for each unit its token, group and link counts, its
-    groups as text, and its links as codes `a * size of B + b`."""
+    """Two tokenizers and the units they aligned lately. An alignment has the numbers of tokens and groups,
+    the groups as text, and the links as packed codes `id of A * size of B + id of B`."""
 
     def __init__(self, byte_level: str, pieces: str):
         import sentencepiece
         from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
@@ -89,58 +89,90 @@ class Aligner:
         for token, i in ids.items():
             self.a_bytes[i] = bytes(shown[c] for c in token)
         self.size = self.b.get_piece_size()
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.size)))]
-        self.lead = len(self.b.encode("."))
-        self.known: dict[str, tuple | None] = {}
+        names = [self.b.id_to_piece(i) for i in range(self.size)]
+        self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
+        self.a_length, self.b_length = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        plain = [p for i, p in enumerate(names) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))]
+        self.split = (lambda text: [text, ""]) if any(map(_crosses, plain)) else _units
+        self.lead = len(self.b.encode("a"))
+        self.known: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
 
     def learn(self, units: list[str]) -> None:
-        """Align new units. A full stop stands before each, so that the pieces are those within a text."""
-        a_bytes, b_bytes, size = self.a_bytes, self.b_bytes, self.size
-        for unit, found, b in zip(units, self.a.encode_batch_fast(units, add_special_tokens=False), self.b.encode(["." + u for u in units], num_threads=1)):
-            a, b = found.ids, b[self.lead:]
-            x, y = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
-            if not b"".join(x) == b"".join(y) == unit.encode():
-                self.known[unit] = None
-                continue
-            groups, links = align(list(map(len, x)), list(map(len, y)))
-            text = ";".join([f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in groups])
-            self.known[unit] = (len(a), len(b), len(groups), len(links)), text, [a[i] * size + b[j] for i, j in links]
-
-    def chunks(self, texts: list[str | None]) -> Iterator[tuple[list[list[str]], dict[str, tuple | None]]]:
-        """The units of some texts at a time, with the alignments of all of them."""
-        lo = 0
-        while lo < len(texts):
-            hi, size = lo, 0
-            while hi < len(texts) and (hi == lo or size + len(texts[hi] or "") <= CHUNK_CHARS):
-                size += len(texts[hi] or "")
-                hi += 1
-            found = [_units(" " + t) if t else [] for t in texts[lo:hi]]
-            distinct = set().union(*found)
-            if len(self.known) > REMEMBERED_UNITS:
-                self.known = {u: v for u, v in self.known.items() if u in distinct}
-            new = list(distinct - self.known.keys())
-            for k in range(0, len(new), 4096):
-                self.learn(new[k:k + 4096])
-            yield found, self.known
-            lo = hi
-
-
-def summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order and the sums of their counts."""
-    if not codes:
-        return np.zeros(0, U64), np.zeros(0, np.int64)
-    codes, counts = np.concatenate(codes), np.concatenate(counts)
-    order = np.argsort(codes)
-    cuts = B.split_runs(codes[order])[:-1]
-    return codes[order][cuts], np.add.reduceat(counts[order], cuts) if len(cuts) else counts
-
-
-def pairs_of(units: list[str], times: list[int], known: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct linked pairs of some units, each unit taken so many times."""
-    links = [known[u][2] for u in units]
-    codes = np.fromiter((c for x in links for c in x), U64, sum(map(len, links)))
-    return summed([codes], [np.repeat(np.array(times, np.int64), [len(x) for x in links])])
+        """Align new units, all in one go. A letter stands before each, so that the pieces are those within a text."""
+        a_length, b_length, size = self.a_length, self.b_length, self.size
+        a_ids = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
+        b_ids = [ids[self.lead:] for ids in self.b.encode(["a" + u for u in units], num_threads=1)]
+        spell = lambda tokens, ids: b"".join(map(tokens.__getitem__, chain.from_iterable(ids)))
+        if not spell(self.a_bytes, a_ids) == spell(self.b_bytes, b_ids) == "".join(units).encode():
+            spelled = [spell(self.a_bytes, [a]) == spell(self.b_bytes, [b]) == u.encode() for u, a, b in zip(units, a_ids, b_ids)]
+            self.known.update((u, UNSPELLED) for u, s in zip(units, spelled) if not s)
+            units, a_ids, b_ids = (list(compress(x, spelled)) for x in (units, a_ids, b_ids))
+        a, b = list(chain.from_iterable(a_ids)), list(chain.from_iterable(b_ids))
+        unit_ends = accumulate(len(u.encode()) for u in units)
+        unit, unit_end, text, codes = iter(zip(units, a_ids, b_ids)), next(unit_ends, 0), [], []
+        for end, i, k, j, m in align(list(map(a_length.__getitem__, a)), list(map(b_length.__getitem__, b))):
+            if k - i == m - j == 1:
+                text.append(f"{a[i]}|{b[j]}")
+                codes.append(a[i] * size + b[j])
+            else:
+                x, y = a[i:k], b[j:m]
+                text.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
+                codes += [x[p] * size + y[q] for p, q in overlaps([a_length[t] for t in x], [b_length[t] for t in y])]
+            if end == unit_end:
+                name, own_a, own_b = next(unit)
+                self.known[name] = len(own_a), len(own_b), len(text), ";".join(text), array("q", codes).tobytes()
+                unit_end, text, codes = next(unit_ends, 0), [], []
+
+    def look_up(self, units: list[str]) -> list[tuple]:
+        """Alignments of distinct units."""
+        if len(self.known) > REMEMBERED_UNITS:  # units in use move on; the others are forgotten
+            self.older, self.known = self.known, {}
+        self.known.update((u, self.older[u]) for u in units if u not in self.known and u in self.older)
+        new = [u for u in units if u not in self.known]
+        for k in range(0, len(new), 4096):
+            self.learn(new[k:k + 4096])
+        return list(map(self.known.__getitem__, units))
+
+
+PACKED = ("chunk long, doc_ids array<{id_type}>, lengths binary, units binary, counts binary, groups array<string>, links binary, "
+          "pairs array<struct<pair: long, n: long>>")
+
+
+def pack(aligner: Aligner, doc_ids: list, texts: list[str | None]) -> dict:
+    """One chunk: how many units each document has, their numbers within the chunk, and for each
+    distinct unit its counts, groups, and links as places in the chunk's list of pairs."""
+    found = [aligner.split(" " + t)[:-1] if t else [] for t in texts]
+    distinct = list(set().union(*found))
+    place = dict(zip(distinct, count()))
+    lengths = np.array(list(map(len, found)), np.int64)
+    units = np.fromiter(map(place.__getitem__, chain.from_iterable(found)), np.uint32, lengths.sum())
+    known = aligner.look_up(distinct)
+    counts = np.array([(*k[:3], len(k[4]) // 8) for k in known], np.int32).reshape(-1, 4)
+    codes = np.frombuffer(b"".join([k[4] for k in known]), np.int64)
+    # A text with a unit that is not spelled byte by byte has no tokens at all.
+    bad = np.append(0, np.cumsum(counts[units, 0] == 0))
+    ends = np.append(0, np.cumsum(lengths))
+    spelled = bad[ends[1:]] == bad[ends[:-1]]
+    units, lengths = units[np.repeat(spelled, lengths)], lengths * spelled
+    pairs, links = np.unique(codes, return_inverse=True)
+    times = np.repeat(np.bincount(units, minlength=len(distinct)), counts[:, 3])
+    n = np.bincount(links, weights=times, minlength=len(pairs)).astype(np.int64)
+    return {"doc_ids": doc_ids, "lengths": lengths.tobytes(), "units": units.tobytes(), "counts": counts.tobytes(), "groups": [k[3] for k in known],
+            "links": links.astype(np.uint32).tobytes(), "pairs": [{"pair": p, "n": k} for p, k in zip(pairs.tolist(), n.tolist())]}
+
+
+def unpack(row: dict, told: list[dict]) -> tuple[np.ndarray, Iterator[str | None]]:
+    """For each document of a chunk its six numbers, and its groups as text."""
+    told = sorted((t["pair"], t["total"], t["best"]) for t in told)
+    total, best = np.array([t[1] for t in told], np.int64), np.array([t[2] for t in told], np.int64)
+    links, counts = np.frombuffer(row["links"], np.uint32), np.frombuffer(row["counts"], np.int32).reshape(-1, 4)
+    units, lengths = np.frombuffer(row["units"], np.uint32), np.frombuffer(row["lengths"], np.int64)
+    sums = lambda values, sizes: np.diff(np.append([0], np.cumsum(values))[np.append([0], np.cumsum(sizes))])
+    each = [*counts.T.astype(np.int64), *(sums(x[links], counts[:, 3]) for x in (best, total))]
+    numbers = np.stack([sums(x[units], lengths) for x in each], 1)
+    ends, text = np.append(0, np.cumsum(lengths)).tolist(), row["groups"].__getitem__
+    return numbers, (";".join(map(text, units[a:b].tolist())) if b > a else None for a, b in zip(ends, ends[1:]))
 
 
 def align_documents(spark: SparkSession, docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -148,79 +180,47 @@ def align_documents(spark: SparkSession, docs: DataFrame, byte_level: str, piece
 
     `byte_level` is a tokenizer file of a byte-level vocabulary (A), `pieces` a sentence-piece model (B).
     An id pair's count is how many links of all documents have it. `n_best` are the links whose count
-    is the highest of their B id, `count_sum` adds up the counts of a document's links.
+    is the highest of their B id, `count_sum` adds up the counts of a document's links. `groups` lists the
+    ids of corresponding tokens (`a1,a2|b1;a3|b2,b3`).
     """
-    dealt, blocks = B.deal(docs)
-    by_block = dealt.groupBy("block")
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // BLOCKS_PER_BUCKET)
-    aligner = lambda: resident(("aligner", byte_level, pieces), lambda: Aligner(byte_level, pieces))
-
-    def send(table: pa.Table) -> pa.Table:
-        codes, counts = np.zeros(0, U64), np.zeros(0, np.int64)
-        for found, known in aligner().chunks(table.column("text").to_pylist()):
-            times = Counter()
-            for units in found:
-                if all(map(known.__getitem__, units)):
-                    times.update(units)
-            new = pairs_of(list(times), list(times.values()), known)
-            codes, counts = summed([codes, new[0]], [counts, new[1]])
-        bucket = mix(codes) % U64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        cuts = B.split_runs(bucket[order])
-        spans = list(zip(cuts[:-1], cuts[1:]))
-        part = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in spans], pa.binary())
-        return pa.table({"bucket": pa.array([int(bucket[order[a]]) for a, _ in spans], pa.int32()), "block": pa.array(
-            [table.column("block")[0].as_py()] * len(spans), pa.int32()), "pairs": part(codes), "counts": part(counts)})
-
-    sent = stored(by_block.applyInArrow(send, "bucket int, block int, pairs binary, counts binary"), "linked-pairs")
-    read = lambda table, name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
-
-    def highest(table: pa.Table) -> pa.Table:
-        codes, totals = summed(read(table, "pairs", U64), read(table, "counts", np.int64))
-        ids, at = np.unique(codes % U64(size), return_inverse=True)
-        best = np.zeros(len(ids), np.int64)
-        np.maximum.at(best, at, totals)
-        return pa.table({"id": ids.astype(np.int64), "n": best})
-
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    packed_schema = PACKED.format(id_type=id_type)
+
+    def align_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = resident(("aligner", byte_level, pieces), lambda: Aligner(byte_level, pieces))
+        numbers = count(TaskContext.get().partitionId() << 32)
+        ids, texts, size = [], [], 0
+        for batch in chain(batches, [None]):
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)) if batch is not None else ():
+                ids.append(doc_id)
+                texts.append(text)
+                size += len(text or "")
+                if size >= CHUNK_CHARS:
+                    yield pa.RecordBatch.from_pylist([{"chunk": next(numbers), **pack(aligner, ids, texts)}], schema=arrow_schema)
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield pa.RecordBatch.from_pylist([{"chunk": next(numbers), **pack(aligner, ids, texts)}], schema=arrow_schema)
+
+    arrow_schema = to_arrow_schema(spark.createDataFrame([], packed_schema).schema)
+    packed = stored(docs.select("doc_id", "text").mapInArrow(align_chunks, packed_schema), "aligned-chunks")
     size = Aligner(byte_level, pieces).size
-    top = np.zeros(size, np.int64)
-    for r in sent.groupBy("bucket").applyInArrow(highest, "id long, n long").groupBy("id").agg(F.max("n").alias("n")).collect():
-        top[r["id"]] = r["n"]
-    best = spark.sparkContext.broadcast(top)
-
-    def answer(table: pa.Table) -> pa.Table:
-        """The totals of each block's pairs, negative where they are the highest of the B id."""
-        pairs = read(table, "pairs", U64)
-        codes, totals = summed(pairs, read(table, "counts", np.int64))
-        totals = np.where(totals == best.value[(codes % U64(size)).astype(np.int64)], -totals, totals)
-        return pa.table({"block": table.column("block"), "pairs": table.column("pairs"),
-                         "totals": pa.array([totals[np.searchsorted(codes, p)].tobytes() for p in pairs], pa.binary())})
-
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, totals = np.concatenate([np.zeros(0, U64), *read(answers, "pairs", U64)]), np.concatenate(
-            [np.zeros(0, np.int64), *read(answers, "totals", np.int64)])
-        order = np.argsort(codes)
-        codes, totals = codes[order], totals[order]
-        numbers, texts = [np.zeros((0, 6), np.int64)], []
-        for found, known in aligner().chunks(table.column("text").to_pylist() if table.num_rows else []):
-            spelled = [bool(units) and all(map(known.__getitem__, units)) for units in found]
-            distinct = list(set().union(*(u for u, s in zip(found, spelled) if s)))
-            links = [known[u][2] for u in distinct]
-            ends = np.cumsum([0, *map(len, links)])
-            count = totals[np.searchsorted(codes, np.fromiter((c for x in links for c in x), U64, ends[-1]))]
-            sums = np.zeros((len(distinct), 6), np.int64)
-            sums[:, :4] = np.array([known[u][0] for u in distinct], np.int64).reshape(-1, 4)
-            if distinct:
-                sums[:, 4], sums[:, 5] = np.add.reduceat((count < 0).astype(np.int64), ends[:-1]), np.add.reduceat(np.abs(count), ends[:-1])
-            place = {u: k for k, u in enumerate(distinct)}
-            numbers.append(np.array([sums[[place[u] for u in units]].sum(axis=0) if s else np.zeros(6, np.int64)
-                                     for units, s in zip(found, spelled)], np.int64).reshape(-1, 6))
-            texts += [";".join([known[u][1] for u in units]) if s else None for units, s in zip(found, spelled)]
-        columns = np.concatenate(numbers)
-        names = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-        ids = table.column("doc_id") if table.num_rows else pa.array([], pa.int64())
-        return pa.table({"doc_id": ids, **{n: columns[:, k] for k, n in enumerate(names)}, "groups": pa.array(texts, pa.string())})
-
-    told = sent.groupBy("bucket").applyInArrow(answer, "block int, pairs binary, totals binary")
-    return by_block.cogroup(told.groupBy("block")).applyInArrow(
-        finish, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    pairs = packed.select("chunk", F.inline("pairs"))
+    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair") % size)
+    highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
+    totals = totals.join(highest, "b").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
+    told = pairs.join(totals, "pair").groupBy("chunk").agg(F.collect_list(F.struct("pair", "total", "best")).alias("told"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                numbers, texts = unpack(row, row["told"] or [])
+                for lo in range(0, len(numbers), 500):
+                    part = numbers[lo:lo + 500]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row["doc_ids"][lo:lo + 500], arrow_schema.field("doc_ids").type.value_type), *map(pa.array, part.T.copy()),
+                         pa.array([next(texts) for _ in part], pa.string())], names=names)
+
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
+    return packed.drop("pairs").join(told, "chunk", "left").mapInArrow(
+        finish, f"doc_id {id_type}, {' long, '.join(names[1:-1])} long, groups string")
