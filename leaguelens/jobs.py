@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.functions import columns as C
+from leaguelens.operators import acquisitions as AQ
 from leaguelens.operators import games as G
+from leaguelens.operators import lineups as LU
 from leaguelens.operators import players as P
 from leaguelens.operators import quality as Q
+from leaguelens.operators import replays as RP
 from leaguelens.operators import rosters as R
 from leaguelens.sources.tables import pull_table, read_table
 
@@ -367,6 +370,12 @@ def quarantine_bad_stats(spark: SparkSession, root: str) -> DataFrame:
     return PL.quarantine_bad_stats(_payloads(spark, root))
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that still lack a usable response."""
+    from leaguelens.sources import refetch
+    return refetch.refetch_plan(_payloads(spark, root))
+
+
 def parse_league_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Writes the five league tables parsed from stored responses; returns rows per league and table."""
     from leaguelens.session import fresh_folder
@@ -374,6 +383,34 @@ def parse_league_tables(spark: SparkSession, root: str, out_dir: str | None = No
     return PL.write_league_tables(_payloads(spark, root), out_dir or fresh_folder(spark, "league-tables"))
 
 
+# ---------------------------------------------------------------- seasons seen again
+
+def acquisition_points(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each team's scoring came from drafted, traded and picked-up players."""
+    return AQ.acquisition_points(pull_table(spark, root, "rosters", ["manager_key", "pos"]),
+                                 pull_table(spark, root, "player_stats", ["points"]),
+                                 pull_table(spark, root, "draft_results", ["player_key", "team_key"]))
+
+
+def restated_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Every matchup recomputed from its starters' latest stats."""
+    return RP.restated_matchups(pull_table(spark, root, "scores"), pull_table(spark, root, "rosters", ["manager_key", "pos"]),
+                                pull_table(spark, root, "player_stats", ["points"]))
+
+
+def what_if_scoring(spark: SparkSession, root: str, per_unit: dict[str, float] | None = None) -> DataFrame:
+    """Final ranking of each league under changed scoring rules, next to the real one."""
+    return RP.what_if_scoring(pull_table(spark, root, "scores"), pull_table(spark, root, "rosters", ["manager_key", "pos"]),
+                              pull_table(spark, root, "player_stats", ["stats"]), pull_table(spark, root, "stat_categories", ["name"]),
+                              per_unit or {"Passing Touchdowns": 2.0, "Interceptions": -1.0})
+
+
+def lineup_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's lineup from week 10 on, advised from what was known before the games."""
+    return LU.lineup_advice(pull_table(spark, root, "rosters", ["manager_key", "pos", "eligible_pos", "bye_week"]),
+                            pull_table(spark, root, "player_stats", ["points", "stats"]))
+
+
 # ---------------------------------------------------------------- master table
 
 def master_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -485,11 +522,12 @@ def sink_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> Data
 
 
 def pivot_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly stats of rostered players with one zero-filled column per named stat."""
+    """Weekly stats of rostered players: one zero-filled column per usual stat, and a map of the
+    other stats that the player's league names."""
     from leaguelens.plans import master as M
     stats = P.semi_rostered_players(pull_table(spark, root, "player_stats"), pull_table(spark, root, "rosters", []))
     categories = pull_table(spark, root, "stat_categories", ["name"])
-    wide = M.wide_player_stats(stats, categories, M.stat_names(categories))
+    wide = M.wide_player_stats(stats, categories, others="other_stats")
     return wide.withColumn("points", F.coalesce("points", F.lit(0.0))).drop("pulled_at")
 
 

@@ -8,6 +8,8 @@ declared schema per resource; nothing is parsed on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +67,11 @@ def latest_per_request(rows: DataFrame, good_col: str | None = None) -> DataFram
     return ranked.where(keep).drop("_rank")
 
 
-def good_responses(payloads: DataFrame, resource: str, latest: bool = True) -> DataFrame:
+def good_responses(payloads: DataFrame, resource: str, latest: bool = True, schema: str | None = None) -> DataFrame:
     """Responses of one resource with the body parsed into `x` (NULL unless good); with
-    `latest`, only the latest good response per request."""
+    `latest`, only the latest good response per request. `schema` replaces the resource's usual one."""
     rows = payloads.where(F.col("resource") == resource).select(*REQUEST_COLUMNS, "http_status", "payload")
-    rows = X.parsed_responses(rows, X.RESOURCE_SCHEMAS[resource], resource).drop("payload", "http_status", "_wf")
+    rows = X.parsed_responses(rows, schema or X.RESOURCE_SCHEMAS[resource], resource).drop("payload", "http_status", "_wf")
     return latest_per_request(rows, "_good") if latest else rows
 
 
@@ -112,10 +114,10 @@ SCORE_COLUMNS = ["league_key", "week", "matchup_pos", "is_playoffs", "is_consola
                  "team_2_key", "team_2_name", "team_2_proj", "team_2_act"]
 
 
-def scan_matchups(payloads: DataFrame) -> DataFrame:
-    """Matchup rows of the latest good scoreboard per week, plus `status` and `complete` (all
-    leaves present for two teams)."""
-    r = good_responses(payloads, "scoreboard")
+def scan_matchups(payloads: DataFrame, latest: bool = True) -> DataFrame:
+    """Matchup rows of the latest good scoreboard per week (or of all good ones), plus `status` and
+    `complete` (all leaves present for two teams)."""
+    r = good_responses(payloads, "scoreboard", latest)
     m = r.select("league_key", "week", "fetched_at", "payload_id",
                  F.posexplode("x.league.scoreboard.matchups.matchup").alias("matchup_pos", "m"))
     teams = F.col("m.teams.team")
@@ -225,12 +227,16 @@ def quarantine_bad_stats(payloads: DataFrame) -> DataFrame:
             .select("payload_id", "league_key", "week", "player_key", "stat_id", "value"))
 
 
-def scan_draft(payloads: DataFrame) -> DataFrame:
-    r = good_responses(payloads, "draftresults")
+def scan_draft(payloads: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
+    """Every pick. `extra` names further elements of a pick, such as an auction's `cost`, to read as text."""
+    extra = list(extra)
+    schema = X.RESOURCE_SCHEMAS["draftresults"].replace("player_key string", ", ".join(f"`{c}` string" for c in ["player_key", *extra]))
+    r = good_responses(payloads, "draftresults", schema=schema)
     d = r.select("league_key", F.explode("x.league.draft_results.draft_result").alias("d"))
     return d.select("league_key", C.number_or_null(F.col("d.pick"), "int").alias("pick"),
                     C.number_or_null(F.col("d.round"), "int").alias("round"),
-                    F.col("d.team_key").alias("team_key"), F.col("d.player_key").alias("player_key"))
+                    F.col("d.team_key").alias("team_key"), F.col("d.player_key").alias("player_key"),
+                    *[F.col(f"d.`{c}`").alias(c) for c in extra])
 
 
 def scan_game_catalog(payloads: DataFrame) -> DataFrame:

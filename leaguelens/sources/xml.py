@@ -7,6 +7,8 @@ Paths start below the root element `fantasy_content`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,26 +78,34 @@ def _without_asides(payload: Column) -> Column:
     return F.regexp_replace(payload, _ASIDES, "$1")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _sole_root(body: Column) -> Column:
     """The root's local name if the document ends with it, else NULL.
 
     The root ends where its start and end tags balance for the first time (elements of the same
     name may be nested); only white space may follow.
     """
-    name = F.regexp_extract(body, _ROOT_TAG, 1)
-    same_name = F.concat(F.lit(r"</?(?:[\w.\-]+:)?"), F.regexp_replace(name, r"\.", r"\\."), F.lit(r"(?=[\s/>])" + _ATTRIBUTES))
-    tags = F.regexp_extract_all(body, same_name, F.lit(0))
     step = lambda t: F.when(t.startswith("</"), -1).when(t.endswith("/>"), 0).otherwise(1)
     start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
-    walk = F.aggregate(tags, start, lambda s, t: F.struct(
-        (s["depth"] + step(t)).alias("depth"), (s["ends"] + F.when(s["depth"] + step(t) == 0, 1).otherwise(0)).alias("ends")))
-    closed = (walk["ends"] == 1) & (walk["depth"] == 0)
-    return F.when((name != "") & closed & F.regexp_replace(body, r"\s+$", "").endswith(F.try_element_at(tags, F.lit(-1))), name)
+    walk = lambda tags: F.aggregate(tags, start, lambda s, t: _once(s["depth"] + step(t), lambda depth: F.struct(
+        depth.alias("depth"), (s["ends"] + F.when(depth == 0, 1).otherwise(0)).alias("ends"))))
+
+    def named(name: Column) -> Column:
+        same_name = F.concat(F.lit(r"</?(?:[\w.\-]+:)?"), F.regexp_replace(name, r"\.", r"\\."), F.lit(r"(?=[\s/>])" + _ATTRIBUTES))
+        return F.when(name != "", _once(F.regexp_extract_all(body, same_name, F.lit(0)), lambda tags: F.when(
+            _once(walk(tags), lambda end: (end["ends"] == 1) & (end["depth"] == 0))
+            & F.rtrim(F.translate(body, "\t\r\n", "   ")).endswith(F.translate(F.try_element_at(tags, F.lit(-1)), "\t\r\n", "   ")), name)))
+
+    return _once(F.regexp_extract(body, _ROOT_TAG, 1), named)
 
 
 def root_name(payload: Column) -> Column:
     """Local name of the root element, or NULL if there is none or more than it in the document."""
-    return F.transform(F.array(_without_asides(payload)), _sole_root)[0]
+    return _once(_without_asides(payload), _sole_root)
 
 
 def declares_default_namespace(payload: Column) -> Column:
@@ -133,8 +143,10 @@ def good(parsed: Column, resource: str, payload: Column | None = None, status: C
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deals rows out evenly before the parse, which costs far more than the exchange: a few large
-    files would otherwise keep most of the cluster idle."""
+    """Rows for the parse, which costs far more than an exchange. File splits keep a cluster busy; only where
+    there are fewer of them than cores, as with a few small files, the rows are dealt out."""
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
     return rows.repartition("payload_id" if "payload_id" in rows.columns else "payload")
 
 

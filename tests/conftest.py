@@ -38,3 +38,8 @@ def duck_for(folder: Path):
 def dataset(request):
     folder = DATA_DIR / request.param
     return str(folder), duck_for(folder)
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return str(DATA_DIR / "sf0.01")

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaguelens import jobs
+from leaguelens.sources.payloads import scan_draft
+from leaguelens.sources.refetch import refetch_plan
 from leaguelens.sources.xml import CONTAINERS
 from tests.compare import assert_same_rows
 
@@ -294,3 +296,46 @@ def test_validate_payloads_writes_quarantine(spark, responses, tmp_path):
     written = {r.payload_id: r.reason for r in spark.read.parquet(target).select("payload_id", "reason").collect()}
     assert written == bad
     assert classes.where(F.col("status") != "ok").count() == len(bad)
+
+
+def complete(matchup):
+    """Whether a matchup element has every value of a stored score."""
+    teams = matchup.findall("teams/team")[:2]
+    leaves = [text(matchup, p) for p in ("is_playoffs", "is_consolation", "is_tied", "winner_team_key")]
+    leaves += [text(t, p) for t in teams for p in ("team_key", "name", "team_points/total", "team_projected_points/total")]
+    return len(teams) == 2 and None not in leaves
+
+
+@pytest.mark.parametrize("lost", [1, 3])
+def test_refetch_plan(spark, responses, lost):
+    """Over all responses, and over those left when every third one is lost."""
+    root, rows = responses
+    rows = [x for x in rows if lost == 1 or x[0].payload_id % lost]
+    good = [(r, doc) for r, doc, st in rows if st == "ok" and r.league_key]
+    have = set()
+    for r, doc in good:
+        matchups = doc.findall("league/scoreboard/matchups/matchup")
+        if r.resource != "scoreboard" or matchups and all(map(complete, matchups)):
+            have.add((r.league_key, r.resource, week_of(r), r.team_key if r.resource == "roster" else None))
+    want = []
+    for league in {r.league_key for r, _, _ in rows if r.league_key}:
+        own = [(r, doc) for r, doc in good if r.league_key == league]
+        keys = lambda resource, path, week=None: {e.text for r, doc in own if r.resource == resource and week in (None, week_of(r)) for e in doc.findall(path)}
+        want += [(league, x, None, None, None, None) for x in ("teams", "standings", "settings", "draftresults") if (league, x, None, None) not in have]
+        for week in range(1, max((week_of(r) or 0 for r, _, _ in rows if r.league_key == league)) + 1):
+            if (league, "scoreboard", week, None) not in have:
+                want.append((league, "scoreboard", week, None, None, None))
+            want += [(league, "roster", week, t, None, None) for t in keys("teams", "league/teams/team/team_key") if (league, "roster", week, t) not in have]
+            lacking = sorted(keys("roster", "team/roster/players/player/player_key") - keys("players", "league/players/player/player_key", week))
+            want += [(league, "players", week, None, i // 24, lacking[i:i + 24]) for i in range(0, len(lacking), 24)]
+    payloads = spark.read.parquet(f"{root}/payloads.parquet").where(F.lit(lost == 1) | (F.col("payload_id") % lost != 0))
+    got = [tuple(r) for r in refetch_plan(payloads).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr) and (lost == 1 or any(r[1] == "players" for r in want))
+
+
+def test_draft_reads_further_fields(spark):
+    pick = "<draft_result><pick>1</pick><round>1</round><team_key>t</team_key><player_key>p</player_key><cost>7</cost></draft_result>"
+    body = f"<fantasy_content><league><draft_results>{pick}</draft_results></league></fantasy_content>"  # made up
+    rows = spark.createDataFrame([(1, "l", "draftresults", None, None, None, None, 200, body)], (
+        "payload_id long, league_key string, resource string, week int, team_key string, chunk int, fetched_at timestamp, http_status int, payload string"))
+    assert [tuple(r) for r in scan_draft(rows, ["cost"]).collect()] == [("l", 1, 1, "t", "p", "7")]

@@ -48,4 +48,4 @@ def test_a_leagues_own_stat_gets_a_column(spark):
     stats = spark.createDataFrame([("l", "p", 1, [("9", 3.0)])], "league_key string, player_key string, week int, "
                                   "stats array<struct<stat_id string, value double>>")
     names = spark.createDataFrame([("l", "9", "Blocked Punts")], "league_key string, stat_id string, name string")
-    assert M.wide_player_stats(stats, names, M.stat_names(names)).first()["Blocked Punts"] == 3.0
+    assert M.wide_player_stats(stats, names, others="other").first()["other"]["Blocked Punts"] == 3.0
