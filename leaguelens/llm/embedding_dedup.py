@@ -6,8 +6,8 @@ close to the border of an earlier cell also visits that cell, by a bound that no
 threshold can escape, so cells never cost a link.
 
 Rules for odd input: vectors that are null, zero or hold null or non-finite components, and those
-without a label or of another length than most, link with nothing and are kept. Equal vectors link
-with each other. `vec_id` is unique.
+without a label, link with nothing and are kept. Vectors of different lengths never link; each length
+has cells of its own. Equal vectors link with each other. `vec_id` is unique.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,45 +59,51 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
     The centroids are fitted on about `sample` vectors; every vector is assigned and compared.
     """
     units = stored(usable(vectors), "unit-vectors")
-    total = units.count()
-    common = units.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = common["n"] if common else 0
-    units = units.filter(F.size("unit") == width)
-    cells = min(MAX_CELLS, math.ceil(total / ROWS_PER_CELL)) or 1
-    chosen = units.filter(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= F.lit(1_000_003 * min(1.0, sample / max(total, 1))))
-    fitted = np.array([r["unit"] for r in chosen.select("unit").toLocalIterator()]) if cells > 1 else np.zeros((0, width))
-    centres = spherical_kmeans(fitted, cells) if len(fitted) >= cells > 1 else np.eye(1, max(width, 1))
-    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    lengths = {r["n"]: r["count"] for r in units.groupBy(F.size("unit").alias("n")).count().collect()}
+    cells = {n: min(MAX_CELLS, math.ceil(rows / ROWS_PER_CELL)) for n, rows in lengths.items()}
+    divided = [n for n in cells if cells[n] > 1]
+    chosen = units.filter(F.size("unit").isin(divided) & (F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= F.lit(
+        1_000_003 * min(1.0, sample / max(sum(lengths.values()), 1)))))
+    fitted: dict[int, list] = {n: [] for n in divided}
+    for r in chosen.select("unit").toLocalIterator() if divided else ():
+        fitted[len(r["unit"])].append(r["unit"])
+    # Without enough rows to fit them, or with few rows in all, a length has a single cell.
+    centres = {n: spherical_kmeans(np.array(fitted[n]), cells[n]) if len(fitted.get(n, ())) >= cells[n] > 1 else np.eye(1, n) for n in lengths}
+    apart = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres.items()}
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
 
     def assign(batches):
-        for batch in batches:
-            unit = batch.column("unit")
-            x = unit.flatten().to_numpy().reshape(-1, width)
-            near = x @ centres.T
-            home = near.argmax(axis=1)
-            gap = near[np.arange(len(x)), home][:, None] - near
-            visits = (gap <= reach * apart[home] + 1e-12) & (np.arange(len(centres)) < home[:, None])
-            visits[np.arange(len(x)), home] = True
-            row, cell = np.nonzero(visits)
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id").take(pa.array(row)), batch.column("label").take(pa.array(row)),
-                                              unit.take(pa.array(row)), pa.array(cell), pa.array(home[row] == cell)],
-                                             names=["vec_id", "label", "unit", "cell", "home"])
+        for whole in batches:
+            widths = pc.list_value_length(whole.column("unit")).to_numpy()
+            for width in np.unique(widths).tolist():
+                batch = whole.take(pa.array(np.flatnonzero(widths == width)))
+                unit = batch.column("unit")
+                x = unit.flatten().to_numpy().reshape(-1, width)
+                near = x @ centres[width].T
+                home = near.argmax(axis=1)
+                gap = near[np.arange(len(x)), home][:, None] - near
+                visits = (gap <= reach * apart[width][home] + 1e-12) & (np.arange(len(centres[width])) < home[:, None])
+                visits[np.arange(len(x)), home] = True
+                row, cell = np.nonzero(visits)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("vec_id").take(pa.array(row)), batch.column("label").take(pa.array(row)), unit.take(pa.array(row)),
+                     pa.array(np.full(len(row), width)), pa.array(cell), pa.array(home[row] == cell)],
+                    names=["vec_id", "label", "unit", "width", "cell", "home"])
 
     label = units.schema["label"].dataType.simpleString()
-    placed = stored(units.mapInArrow(assign, f"vec_id long, label {label}, unit array<double>, cell long, home boolean"), "cells")
-    blocks = stored(placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks")), "cell-blocks")
+    placed = stored(units.mapInArrow(assign, f"vec_id long, label {label}, unit array<double>, width long, cell long, home boolean"), "cells")
+    blocks = stored(placed.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks")), "cell-blocks")
     # A cell's rows are dealt to blocks, and each row goes to the task of its block and every other.
-    dealt = placed.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+    dealt = placed.join(blocks, ["label", "width", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-    dealt = dealt.select("label", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+    dealt = dealt.select("label", "width", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                          "block", "vec_id", "unit", "home")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("vec_id").to_numpy()
         order = np.argsort(ids, kind="stable")
         ids, home = ids[order], table.column("home").to_numpy()[order]
-        x = table.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, width)[order]
+        x = table.column("unit").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
         block = table.column("block").to_numpy()[order]
         low, high = np.flatnonzero(block == table.column("low")[0].as_py()), np.flatnonzero(block == table.column("high")[0].as_py())
         close = x[low] @ x[high].T >= threshold
@@ -109,7 +116,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
         linked = np.flatnonzero(links)
         return pa.table({"vec_id": ids[linked], "n": links[linked], "root": ids[local_roots(len(ids), a, b)[linked]]})
 
-    found = stored(dealt.groupBy("label", "cell", "low", "high").applyInArrow(compare, "vec_id long, n long, root long"), "vector-links")
+    found = stored(dealt.groupBy("label", "width", "cell", "low", "high").applyInArrow(compare, "vec_id long, n long, root long"), "vector-links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     degrees = found.groupBy(F.col("vec_id").alias("id")).agg(F.sum("n").alias("n_links")).join(groups, "id", "left")
     return vectors.select("vec_id").join(degrees, F.col("vec_id") == F.col("id"), "left").select(

@@ -3,9 +3,10 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from leaguelens.llm import chat_format, embedding_dedup, warc
+from leaguelens.llm import chat_format, embedding_dedup, links, warc
 from leaguelens.llm.links import components
 
 
@@ -44,8 +45,9 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(x)]
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] * 8, []]
     rows += [(300 + i, v, 0) for i, v in enumerate(odd)] + [(310, x[0].tolist(), None)]
+    short = [(320 + i, v, 0) for i, v in enumerate([[3.0, 4.0], [3.0, 4.1], [4.0, -3.0], [3.0, 4.0, 0.0]])]
     got = {r["vec_id"]: r for r in embedding_dedup.link_vectors(
-        spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+        spark, spark.createDataFrame(rows + short, "vec_id long, embedding array<double>, label int")).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     link = (unit @ unit.T >= 0.93) & (np.arange(300)[:, None] % 2 == np.arange(300) % 2) & ~np.eye(300, dtype=bool)
     root = np.arange(300)
@@ -54,9 +56,12 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     for i in range(300):
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (link[i].sum(), root[i], root[i] == i)
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in [*range(300, 306), 310]) and link.any()
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(320, 324)] == [(1, 320), (1, 320), (0, 322), (0, 323)]
 
 
-def test_components_of_a_chain_and_a_star(spark):
+@pytest.mark.parametrize("in_one_task", [0, 10, 10**6])
+def test_components_of_a_chain_and_a_star(spark, monkeypatch, in_one_task):
+    monkeypatch.setattr(links, "TASK_LINKS", in_one_task)
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 40)]
     got = {r["id"]: r["component_id"] for r in components(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect()}
