@@ -14,6 +14,8 @@ Documents without a language are not trained on. Without any labelled text every
 from __future__ import annotations
 
 import re
+import sys
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,8 +33,10 @@ UNDETERMINED = "und"
 LONGEST = 40
 PIECE_BYTES = 12
 SMOOTHING = 0.5
-REMEMBERED_WORDS = 400_000
-_letters = re.compile(r"[^\W\d_]{1,%d}" % LONGEST).findall
+REMEMBERED_WORDS = 250_000
+# Signs such as ½, ② and Ⅷ are word characters to Python, but no letters.
+_number_signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_letters = re.compile(r"[^\W\d_%s]{1,%d}" % (_number_signs, LONGEST)).findall
 
 
 def words_of(text: str) -> list[str]:
@@ -205,12 +209,13 @@ def train(spark: SparkSession, labelled: DataFrame, ranks_path: str, sample_per_
 
 def identify(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     """Add `lang_pred` and `score` (0 to 1) from the whole `text`; other columns pass through."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, name = spark.sparkContext.broadcast(model), uuid.uuid4().hex
     kept = [f for f in docs.schema.fields if f.name not in ("lang_pred", "score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = resident(("languages", name), lambda: shared.value)
         for batch in batches:
-            names, sure = shared.value.predict(batch.column("text").to_pylist())
+            names, sure = own.predict(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [pa.array(names, pa.string()), pa.array(sure, pa.float64())],
                 names=[f.name for f in kept] + ["lang_pred", "score"])

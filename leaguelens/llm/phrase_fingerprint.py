@@ -5,7 +5,8 @@ one more byte. Texts that compress well together share phrases, so the likeness
 estimated from their smallest hashes, tells compression-like similarity without comparing texts.
 
 Rules for odd input: a null text counts as empty. Two empty texts are alike (1.0), an empty and a
-non-empty one are not (0.0). Rows with a null `doc_id` come first in document order.
+non-empty one are not (0.0). Rows with a null `doc_id` come before all
+others, but the last document is followed by the first one that has an id.
 """
 
 from __future__ import annotations
@@ -56,11 +57,10 @@ class Parse:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of common phrases, from the smallest hashes of the union."""
+    """Share of common phrases: estimated from the smallest hashes of the union, exact for short texts."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    size = min(SIGNATURE_SIZE, max(len(a), len(b)))
-    union = np.union1d(a, b)[:size]
+    union = np.union1d(a, b)[:SIGNATURE_SIZE]
     return float(np.isin(union, np.intersect1d(a, b, assume_unique=True), assume_unique=True).mean())
 
 

@@ -141,6 +141,27 @@ def test_fingerprints(spark, docs, texts, nothing):
     assert F.fingerprint_documents(spark, nothing).count() == 0
 
 
+def phrases(text):
+    """Distinct phrases of a text: each is the longest one seen before and one more byte."""
+    data, seen, found, phrase = text.encode(), set(), set(), b""
+    for i in range(len(data)):
+        phrase += data[i:i + 1]
+        if phrase not in seen:
+            seen.add(phrase)
+            found.add(phrase)
+            phrase = b""
+    return found | ({phrase} if phrase else set())
+
+
+def test_likeness_of_short_texts_is_the_exact_share():
+    rng = random.Random(6)
+    for _ in range(200):
+        a, b = ("".join(rng.choices("abcé ", k=rng.randint(1, 120))) for _ in range(2))
+        x, y = phrases(a), phrases(b)
+        got = phrase_fingerprint.likeness(phrase_fingerprint.fingerprint(a), phrase_fingerprint.fingerprint(b))
+        assert got == pytest.approx(len(x & y) / len(x | y))
+
+
 def test_mix_meets_targets(spark, docs, texts, nothing):
     mix = source_mix.mix_sources(docs, [5.0, 2.0, 1.0]).toPandas()
     assert len(mix) == len(texts) and (mix["taken"] <= 3 * mix["size"]).all()
@@ -164,7 +185,7 @@ def test_language_held_out_accuracy(spark):
     model = language_id.train(spark, docs.filter("not held_out"), rank_file("byte_bpe_multi_50k"))
     got = language_id.identify(spark, docs.filter("held_out"), model).collect()
     assert sum(r["lang"] == r["lang_pred"] for r in got) > 0.97 * len(got) and all(0 <= r["score"] <= 1 for r in got)
-    assert model.predict([None, "12 34", ""]) == (["und"] * 3, [0.0] * 3)
+    assert model.predict([None, "12 34", "", "½ ② Ⅷ"]) == (["und"] * 4, [0.0] * 4)
 
 
 def test_word_chance_sums_over_segmentations():
