@@ -23,6 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,22 +168,30 @@ def _pivots(doc: np.ndarray) -> list[int]:
 def compare(pairs: DataFrame, sets: DataFrame, buckets: int) -> DataFrame:
     """Common shingles of each pair: `a, b, size_a, size_b, common`.
 
-    The set of `b`, which may be in very many pairs, is joined to them; they then meet `a` in its block.
+    Pairs meet the set of `a` in its block. The set of `b`, which may be in very many pairs, is sent to
+    each block once, however many of the block's sets are compared with it.
     """
-    other = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
     block = lambda c: F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int").alias("block")
+    dealt = pairs.select(block("a"), "a", "b")
+    sent = dealt.select("block", "b").distinct().join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
+    asked = dealt.unionByName(sent, allowMissingColumns=True)
 
     def work(own: pa.Table, asked: pa.Table) -> pa.Table:
         mine = dict(zip(own.column("doc_id").to_pylist(), own.column("shingles")))
-        rows = []
-        for a, b, packed in zip(asked.column("a").to_pylist(), asked.column("b").to_pylist(), asked.column("shingles_b")):
-            x, y = unpack(mine[a].as_py()), unpack(packed.as_py())
+        is_pair = pc.is_valid(asked.column("a"))
+        others = asked.filter(pc.invert(is_pair))
+        theirs = {b: unpack(x.as_py()) for b, x in zip(others.column("b").to_pylist(), others.column("shingles_b"))}
+        rows, last, x = [], None, None
+        of_pairs = asked.filter(is_pair).sort_by("a")
+        for a, b in zip(of_pairs.column("a").to_pylist(), of_pairs.column("b").to_pylist()):
+            if a != last:
+                last, x = a, unpack(mine[a].as_py())
+            y = theirs[b]
             at = np.minimum(np.searchsorted(x, y), len(x) - 1)
             rows.append((a, b, len(x), len(y), int((x[at] == y).sum())))
         return pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(("a", "b", "size_a", "size_b", "common"))})
 
-    return sets.select(block("doc_id"), "doc_id", "shingles").groupBy("block").cogroup(
-        other.select(block("a"), "a", "b", "shingles_b").groupBy("block")).applyInArrow(
+    return sets.select(block("doc_id"), "doc_id", "shingles").groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
         work, "a long, b long, size_a long, size_b long, common long")
 
 
