@@ -24,6 +24,7 @@ from itertools import accumulate, chain, compress, count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,12 +136,12 @@ class Aligner:
         return list(map(self.known.__getitem__, units))
 
 
-PACKED = ("chunk long, doc_ids array<{id_type}>, lengths binary, units binary, counts binary, groups array<string>, links binary, "
+PACKED = ("chunk long, doc_ids array<{id_type}>, lengths binary, units binary, counts binary, groups binary, links binary, "
           "pairs array<struct<pair: long, n: long>>")
 
 
 def pack(aligner: Aligner, doc_ids: list, texts: list[str | None]) -> dict:
-    """One chunk: how many units each document has, their numbers within the chunk, and for each
+    """One chunk, compressed: how many units each document has, their numbers within the chunk, and for each
     distinct unit its counts, groups, and links as places in the chunk's list of pairs."""
     found = [aligner.split(" " + t)[:-1] if t else [] for t in texts]
     distinct = list(set().union(*found))
@@ -158,20 +159,21 @@ def pack(aligner: Aligner, doc_ids: list, texts: list[str | None]) -> dict:
     pairs, links = np.unique(codes, return_inverse=True)
     times = np.repeat(np.bincount(units, minlength=len(distinct)), counts[:, 3])
     n = np.bincount(links, weights=times, minlength=len(pairs)).astype(np.int64)
-    return {"doc_ids": doc_ids, "lengths": lengths.tobytes(), "units": units.tobytes(), "counts": counts.tobytes(), "groups": [k[3] for k in known],
-            "links": links.astype(np.uint32).tobytes(), "pairs": [{"pair": p, "n": k} for p, k in zip(pairs.tolist(), n.tolist())]}
+    parts = {"lengths": lengths, "units": units, "counts": counts, "links": links.astype(np.uint32), "groups": "\n".join([k[3] for k in known]).encode()}
+    return {"doc_ids": doc_ids, **{name: zstandard.compress(part) for name, part in parts.items()}, "pairs": [{"pair": p, "n": k} for p, k in zip(pairs.tolist(), n.tolist())]}
 
 
 def unpack(row: dict, told: list[dict]) -> tuple[np.ndarray, Iterator[str | None]]:
     """For each document of a chunk its six numbers, and its groups as text."""
     told = sorted((t["pair"], t["total"], t["best"]) for t in told)
     total, best = np.array([t[1] for t in told], np.int64), np.array([t[2] for t in told], np.int64)
-    links, counts = np.frombuffer(row["links"], np.uint32), np.frombuffer(row["counts"], np.int32).reshape(-1, 4)
-    units, lengths = np.frombuffer(row["units"], np.uint32), np.frombuffer(row["lengths"], np.int64)
+    part = lambda name, kind: np.frombuffer(zstandard.decompress(row[name]), kind)
+    links, counts = part("links", np.uint32), part("counts", np.int32).reshape(-1, 4)
+    units, lengths = part("units", np.uint32), part("lengths", np.int64)
     sums = lambda values, sizes: np.diff(np.append([0], np.cumsum(values))[np.append([0], np.cumsum(sizes))])
     each = [*counts.T.astype(np.int64), *(sums(x[links], counts[:, 3]) for x in (best, total))]
     numbers = np.stack([sums(x[units], lengths) for x in each], 1)
-    ends, text = np.append(0, np.cumsum(lengths)).tolist(), row["groups"].__getitem__
+    ends, text = np.append(0, np.cumsum(lengths)).tolist(), zstandard.decompress(row["groups"]).decode().split("\n").__getitem__
     return numbers, (";".join(map(text, units[a:b].tolist())) if b > a else None for a, b in zip(ends, ends[1:]))
 
 
