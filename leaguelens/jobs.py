@@ -467,7 +467,7 @@ def upsert_current_tables(spark: SparkSession, root: str, out_dir: str | None =
     from leaguelens.plans import current as CT
     from leaguelens.session import fresh_folder
     target = out_dir or fresh_folder(spark, "current-tables")
-    tables = CT.upsert_all(spark, {n: read_table(spark, root, n) for n in CT.CURRENT_KEYS}, target)
+    tables = CT.write_current_tables({n: read_table(spark, root, n) for n in CT.CURRENT_KEYS}, target)
     return tables["player_stats"].select("league_key", "player_key", "week", "pulled_at", "player_name", "points")
 
 

@@ -1,18 +1,16 @@
 """Current tables: all pulls merged so each key keeps its latest pulled version.
 
-Each merge writes a new version of a table; readers take the greatest complete one, so a stop
-mid-merge leaves the previous version current and a rerun produces the same table. Merging is
-associative and idempotent (greatest pulled_at per key, whole-row repeats once), so pulls may
-arrive in any order or batch split.
+Merging is associative and idempotent (greatest pulled_at per key, whole-row repeats once), so
+pulls may arrive in any order or batch split. A merge writes ordinary Parquet tables to a new
+folder and only reads the folder of the merge before it; after a stop, run it again into another
+folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguelens.sources.versions import latest_version, write_version
-
 CURRENT_KEYS = {
     "player_stats": ["league_key", "player_key", "week"],
     "rosters": ["league_key", "player_key", "week"],
@@ -31,14 +29,20 @@ def latest_by_key(df: DataFrame, key: list[str]) -> DataFrame:
         .select(*df.columns)
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
-    """Merges incoming pulls into the table at `table_dir` and returns the new current version."""
-    current, version = latest_version(spark, table_dir)
+def merge_pulls(incoming: DataFrame, key: list[str], current: DataFrame | None = None) -> DataFrame:
+    """The current table after merging incoming pulls into it."""
     rows = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-    write_version(latest_by_key(rows, key), table_dir, version + 1)
-    return latest_version(spark, table_dir)[0]
-
-
-def upsert_all(spark: SparkSession, pulls: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    """Merges each table's pulls into its current table under `out_dir`."""
-    return {name: upsert(spark, df, f"{out_dir.rstrip('/')}/{name}", CURRENT_KEYS[name]) for name, df in pulls.items()}
+    return latest_by_key(rows, key)
+
+
+def write_current_tables(pulls: dict[str, DataFrame], out_dir: str, previous_dir: str | None = None) -> dict[str, DataFrame]:
+    """Merges each table's pulls into its table below `previous_dir`, if given, and writes it to the new
+    folder `out_dir`. Returns the written tables."""
+    written = {}
+    for name, incoming in pulls.items():
+        read = incoming.sparkSession.read
+        current = read.parquet(f"{previous_dir.rstrip('/')}/{name}") if previous_dir else None
+        target = f"{out_dir.rstrip('/')}/{name}"
+        merge_pulls(incoming, CURRENT_KEYS[name], current).write.mode("errorifexists").parquet(target)
+        written[name] = read.parquet(target)
+    return written

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaguelens.streaming.payload_stream import PAYLOAD_SCHEMA, BatchLog, run_until_caught_up
+from leaguelens.streaming.payload_stream import PAYLOAD_SCHEMA, append_available
 
 META_FILE = "meta.jsonl"
 # fetched_at travels as microseconds since the epoch (UTC), so no text format is involved.
@@ -47,7 +47,7 @@ def response_file_stream(spark: SparkSession, landing: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(landing)
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     values = folder_values(path)
     below = F.regexp_replace(path, r"^.*?" + landing_pattern(landing) + "/", "")
     return df.select(
@@ -55,7 +55,6 @@ def response_file_stream(spark: SparkSession, landing: str, max_files_per_trigge
         F.try_element_at(values, F.lit("league_key")).alias("league_key"),
         F.substring_index(below, "/", 1).alias("resource"),
         F.try_element_at(values, F.lit("week")).try_cast("int").alias("week"),
-        F.regexp_replace(path, r"/[^/]*$", "").alias("folder"),
         "payload")
 
 
@@ -64,40 +63,25 @@ def landing_pattern(landing: str) -> str:
     return re.escape(landing.split(":", 1)[-1].lstrip("/"))
 
 
-def _with_meta(batch: DataFrame) -> DataFrame:
-    """Joins a batch of files to the side files of the folders it touched."""
-    spark = batch.sparkSession
-    folders = [r.folder for r in batch.select("folder").distinct().collect()]
-    if not folders:
-        return batch.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAYLOAD_SCHEMA.fields]).limit(0)
-    meta = spark.read.schema(META_SCHEMA).json([f"{f}/{META_FILE}" for f in folders])
-    meta = meta.withColumn("fetched_at", F.timestamp_micros("fetched_at_us")).drop("fetched_at_us")
-    j = batch.join(meta, "payload_id", "left")
-    return j.select(*[F.col(f.name).cast(f.dataType) for f in PAYLOAD_SCHEMA.fields])
+def side_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The side files below `landing`: one row per response, the latest of repeated lines."""
+    lines = (spark.read.schema(META_SCHEMA).option("recursiveFileLookup", True)
+             .option("pathGlobFilter", META_FILE).json(landing))
+    latest = F.max(F.struct("fetched_at_us", "http_status", "team_key", "chunk")).alias("v")
+    return lines.groupBy("payload_id").agg(latest).select(
+        "payload_id", "v.team_key", "v.chunk", F.timestamp_micros("v.fetched_at_us").alias("fetched_at"), "v.http_status")
 
 
-def ingest_response_files(spark: SparkSession, landing: str, table_dir: str, state_dir: str,
+def ingest_response_files(spark: SparkSession, landing: str, state_dir: str,
                           max_files_per_trigger: int | None = 20000) -> DataFrame:
-    """Appends new response files under `landing` to the payloads table at `table_dir`.
+    """Stores new response files under `landing` and returns the payloads table of all files so far.
 
-    The file stream's checkpoint remembers which files were read, so a rerun, or a restart after a
-    stop, adds no file twice; a batch replayed after a failure overwrites its own partition. The
-    folders touched by one batch are listed on the driver to read their side files; a batch is
-    bounded by `max_files_per_trigger`.
+    Bodies are appended below `state_dir`; the stream's checkpoint there remembers which files were
+    read, so a rerun, or a restart after a stop, adds no file twice. The side files are joined when
+    the table is read, so a line that lands after its response still fills its row.
     """
-    log = BatchLog(table_dir, PAYLOAD_SCHEMA)
-    stream = response_file_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        # Read the batch's files once for both the folder list and the join.
-        df = df.persist()
-        try:
-            log.write(_with_meta(df), batch_id)
-        finally:
-            df.unpersist()
-
-    run_until_caught_up(stream, on_batch, f"{state_dir.rstrip('/')}/checkpoint")
-    return log.read(spark).drop("batch_id")
+    bodies = append_available(response_file_stream(spark, landing, max_files_per_trigger), state_dir)
+    return bodies.join(side_lines(spark, landing), "payload_id", "left").select(*PAYLOAD_SCHEMA.names)
 
 
 def csv_ready(df: DataFrame, separator: str = "|") -> DataFrame:
@@ -116,4 +100,3 @@ def csv_ready(df: DataFrame, separator: str = "|") -> DataFrame:
 def export_csv(df: DataFrame, path: str, separator: str = "|") -> None:
     """Writes a table as CSV files with a header, for spreadsheets and BI tools."""
     csv_ready(df, separator).write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
-

@@ -13,7 +13,7 @@ def put(folder, payload_id, body, meta):
 
 
 def test_ingest_reads_layout_and_skips_known_files(spark, tmp_path):
-    land = tmp_path / "landing"
+    land = tmp_path / "landing folder+1"
     # Made-up response bodies, one per folder layout; one is truncated on purpose.
     put(land / "roster" / "league_key=390.l.7" / "week=3", 11, "<fantasy_content>é\n</fantasy_content>",
         {"team_key": "390.l.7.t.1", "chunk": None, "fetched_at_us": 1_600_000_000_000_000, "http_status": 200})
@@ -21,19 +21,28 @@ def test_ingest_reads_layout_and_skips_known_files(spark, tmp_path):
         {"team_key": None, "chunk": None, "fetched_at_us": 1_600_000_001_000_000, "http_status": 200})
     put(land / "game", 13, "<html/>",
         {"team_key": None, "chunk": None, "fetched_at_us": 1_600_000_002_000_000, "http_status": 999})
-    table, state = str(tmp_path / "payloads"), str(tmp_path / "state")
-    first = {r.payload_id: r for r in ingest_response_files(spark, str(land), table, state).collect()}
+    state = str(tmp_path / "state")
+    first = {r.payload_id: r for r in ingest_response_files(spark, str(land), state).collect()}
     assert set(first) == {11, 12, 13}
     assert (first[11].league_key, first[11].resource, first[11].week) == ("390.l.7", "roster", 3)
     assert first[11].payload == "<fantasy_content>é\n</fantasy_content>"
     assert (first[12].week, first[13].league_key, first[13].http_status) == (None, None, 999)
-    assert ingest_response_files(spark, str(land), table, state).count() == 3
+    assert ingest_response_files(spark, str(land), state).count() == 3
     put(land / "players" / "league_key=390.l.7" / "week=1", 14, "<fantasy_content/>",
         {"team_key": None, "chunk": 0, "fetched_at_us": 1_600_000_003_000_000, "http_status": 200})
-    rows = ingest_response_files(spark, str(land), table, state).collect()
+    rows = ingest_response_files(spark, str(land), state).collect()
     assert sorted(r.payload_id for r in rows) == [11, 12, 13, 14]
 
 
+def test_late_side_line_fills_its_row(spark, tmp_path):
+    folder, state = tmp_path / "landing" / "teams" / "league_key=390.l.7", str(tmp_path / "state")
+    folder.mkdir(parents=True)
+    (folder / "21.xml").write_text("<fantasy_content/>", encoding="utf-8")  # made-up response
+    assert [r.http_status for r in ingest_response_files(spark, str(tmp_path / "landing"), state).collect()] == [None]
+    put(folder, 21, "<fantasy_content/>", {"team_key": None, "chunk": None, "fetched_at_us": 5, "http_status": 200})
+    assert [r.http_status for r in ingest_response_files(spark, str(tmp_path / "landing"), state).collect()] == [200]
+
+
 def test_export_csv_joins_arrays(spark, tmp_path):
     df = spark.createDataFrame([("a", ["QB", "W/R/T"])], "name string, eligible_pos array<string>")
     export_csv(df, str(tmp_path / "out"))
