@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import columns as C
 from leaguelens.operators import acquisitions as AQ
+from leaguelens.operators import consensus as CO
 from leaguelens.operators import games as G
 from leaguelens.operators import lineups as LU
+from leaguelens.operators import market as MK
 from leaguelens.operators import players as P
 from leaguelens.operators import quality as Q
 from leaguelens.operators import replays as RP
@@ -411,6 +413,31 @@ def lineup_advice(spark: SparkSession, root: str) -> DataFrame:
                             pull_table(spark, root, "player_stats", ["points", "stats"]))
 
 
+def official_player_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The current value of each player's weekly stats over all leagues, and how many leagues hold an outdated one."""
+    return CO.official_player_stats(read_table(spark, root, "player_stats"))
+
+
+def player_week_teams(spark: SparkSession, root: str) -> DataFrame:
+    """The professional team each player belonged to in each week."""
+    return CO.player_week_teams(read_table(spark, root, "rosters"))
+
+
+def value_over_replacement(spark: SparkSession, root: str) -> DataFrame:
+    """Season points of each player above what a replacement of the same position scored."""
+    return MK.value_over_replacement(pull_table(spark, root, "rosters", ["pos", "eligible_pos"]), pull_table(spark, root, "player_stats", ["points"]))
+
+
+def trade_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Which team won each trade, by the points the exchanged players scored afterwards."""
+    return MK.trade_outcomes(pull_table(spark, root, "rosters", ["manager_key"]), pull_table(spark, root, "player_stats", ["points"]))
+
+
+def waiver_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Which free player each team should pick up each week, and whom to drop."""
+    return MK.waiver_advice(pull_table(spark, root, "rosters", ["manager_key", "eligible_pos"]), pull_table(spark, root, "player_stats", ["points", "stats"]))
+
+
 # ---------------------------------------------------------------- master table
 
 def master_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
