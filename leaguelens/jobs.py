@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leaguelens.functions import columns as C
 from leaguelens.operators import acquisitions as AQ
 from leaguelens.operators import consensus as CO
+from leaguelens.operators import draft_board as DB
 from leaguelens.operators import games as G
 from leaguelens.operators import lineups as LU
 from leaguelens.operators import market as MK
@@ -438,6 +439,12 @@ def waiver_advice(spark: SparkSession, root: str) -> DataFrame:
     return MK.waiver_advice(pull_table(spark, root, "rosters", ["manager_key", "eligible_pos"]), pull_table(spark, root, "player_stats", ["points", "stats"]))
 
 
+def draft_board(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast season points and position ranks of each season's drafted players, from earlier seasons."""
+    return DB.draft_board(pull_table(spark, root, "player_stats", ["points"]), pull_table(spark, root, "rosters", ["eligible_pos"]),
+                          pull_table(spark, root, "draft_results", ["player_key"]))
+
+
 # ---------------------------------------------------------------- master table
 
 def master_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
