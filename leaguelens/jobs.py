@@ -471,7 +471,7 @@ def master_from_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_shape(spark: SparkSession, root: str) -> DataFrame:
     from leaguelens.plans import master as M
-    return M.shape(build_master(spark, root))
+    return M.shape(M.build_master(**master_inputs(spark, root), materialize=False))
 
 
 # ---------------------------------------------------------------- streams over stored responses

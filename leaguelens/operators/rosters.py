@@ -80,11 +80,11 @@ def game_owners(rosters: DataFrame, standings: DataFrame, scores: DataFrame) ->
 def owner_opponents(rosters: DataFrame, standings: DataFrame, scores: DataFrame) -> DataFrame:
     """Each owner in a game paired with the game's other owner, from owners seen on roster rows.
 
-    A game holds at most its two teams' owners, so the self join pairs at most two rows per game.
+    A game holds at most its two teams' owners, so they are paired within the game's one row.
     """
-    go = game_owners(rosters, standings, scores)
-    other = go.select("league_key", "game_reference", F.col("owner").alias("owner_opponent"))
-    return (go.join(other, ["league_key", "game_reference"])
+    games_ = game_owners(rosters, standings, scores).groupBy("league_key", "game_reference").agg(F.collect_set("owner").alias("owners"))
+    pairs = games_.select("league_key", "game_reference", "owners", F.explode("owners").alias("owner"))
+    return (pairs.select("league_key", "game_reference", "owner", F.explode("owners").alias("owner_opponent"))
             .where(F.col("owner") != F.col("owner_opponent")))
 
 
