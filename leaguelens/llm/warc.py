@@ -41,6 +41,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _PAGE = "urn:page:"
 
 
+def record_id(page_id: int | None, digest: str) -> str:
+    """The id of a page's record. It follows from page and payload, so a revisit can name the record it refers to;
+    repeated rows share it."""
+    return f"urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_URL, f'{_PAGE}{page_id} {digest}')}"
+
+
 def with_references(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
     """Add `refers_to`: the page whose record holds the same payload, or null.
 
@@ -62,12 +68,13 @@ def _record(page_id, url, payload: bytes, refers_to, date: str) -> bytes:
     block = http if refers_to is not None else http + payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
+            f"WARC-Record-ID: <{record_id(page_id, digest)}>", f"WARC-Date: {date}", f"WARC-Target-URI: {target}",
             f"WARC-Payload-Digest: {digest}", "Content-Type: application/http; msgtype=response"]
     if page_id is not None:
         head.append(f"WARC-Page-ID: <{_PAGE}{page_id}>")
     if refers_to is not None:
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{_PAGE}{refers_to}>"]
+        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: <{record_id(refers_to, digest)}>",
+                 f"WARC-Refers-To-Page-ID: <{_PAGE}{refers_to}>"]
     return "\r\n".join([*head, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -179,7 +186,7 @@ def _page(headers: dict[str, str], block: bytes) -> dict:
         raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
     number = lambda name: int(headers[name][1 + len(_PAGE):-1]) if name in headers else None
     return {"page_id": number("WARC-Page-ID"), "url": headers["WARC-Target-URI"], "record_type": headers["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"), "payload_digest": stated, "payload": None if revisit else payload,
+            "refers_to": number("WARC-Refers-To-Page-ID"), "payload_digest": stated, "payload": None if revisit else payload,
             "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]) if revisit else len(payload)}
 
 

@@ -26,6 +26,12 @@ def test_archive_round_trip(spark):
     assert warc.read_archives(warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_revisit_names_the_record_it_refers_to():
+    records = [warc._record(page, "http://a.example/", b"x" * 1000, refers_to, "2020-01-01T00:00:00Z").decode() for page, refers_to in ((7, None), (3, 7))]
+    response, revisit = ({k: v for k, _, v in (line.partition(": ") for line in r.split("\r\n"))} for r in records)
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
+
+
 def test_only_maximal_conversations_stay(spark):
     said = {1: "ab", 2: "abc", 3: "abc", 4: "abd", 5: "b", 6: "a"}
     rows = [(c, n, "user" if n % 2 == 0 else None, t) for c, text in said.items() for n, t in enumerate(text)]
