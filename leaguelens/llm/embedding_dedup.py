@@ -1,9 +1,9 @@
 """Near duplicates among embedding vectors.
 
-Spherical k-means divides the directions into cells. Vectors of one label and cell are compared in
-blocks by cosine, and of each group of linked vectors the one with the smallest id is kept. A vector
-close to the border of an earlier cell also visits that cell, by a bound that no pair within the
-threshold can escape, so cells never cost a link.
+Spherical k-means divides the directions into cells, where a label has many vectors and they form
+clusters. Vectors of one label and cell are compared in blocks by cosine, and of each group of linked
+vectors the one with the smallest id is kept. A vector close to the border of an earlier cell also
+visits that cell, by a bound that no pair within the threshold can escape, so cells never cost a link.
 
 Rules for odd input: vectors that are null, zero or hold null or non-finite components, and those
 without a label, link with nothing and are kept. Vectors of different lengths never link; each length
@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from leaguelens.llm.links import components, local_roots
 from leaguelens.llm.tables import stored
 
-BLOCK_ROWS = 2048
-ROWS_PER_CELL = 16384
+# A task holds two blocks of vectors and compares them tile by tile. Blocks of long vectors have fewer rows.
+BLOCK_ROWS = 65536
+BLOCK_BYTES = 16 << 20
+TILE_ROWS = 1024
+ROWS_PER_CELL = 65536
 MAX_CELLS = 256
 
 
@@ -41,16 +44,73 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 10, seed: in
     return centres
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Labelled finite non-zero vectors, scaled to length 1: `vec_id, label, unit` (doubles)."""
-    wide = F.transform("embedding", lambda x: x.cast("double"))
-    good = F.forall("wide", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    peak = F.array_max(F.transform("wide", F.abs))
-    scaled = vectors.filter("label is not null and embedding is not null").select("vec_id", "label", wide.alias("wide")).filter(
-        good & (F.size("wide") > 0)).withColumn("peak", peak).filter("peak > 0").withColumn(
-        "wide", F.transform("wide", lambda x: x / F.col("peak")))
-    norm = F.sqrt(F.aggregate("wide", F.lit(0.0), lambda s, x: s + x * x))
-    return scaled.withColumn("norm", norm).select("vec_id", "label", F.transform("wide", lambda x: x / F.col("norm")).alias("unit"))
+def unit_vectors(column: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of one length as rows of doubles scaled to length 1, and which of them are finite and not zero."""
+    x = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, width)
+    good = np.isfinite(x).all(axis=1) & x.any(axis=1)
+    x = np.where(good[:, None], x, 1.0)
+    # Divided by the greatest component first, so that no square overflows or vanishes.
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    return x, good
+
+
+def visited_cells(x: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's home cell, and the cells it visits: its home and each earlier one within `reach` of it."""
+    rows, near = np.arange(len(x)), x @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    gap = near[rows, home][:, None] - near
+    visits = (gap <= reach * apart[home] + 1e-12) & (np.arange(len(centres)) < home[:, None])
+    visits[rows, home] = True
+    return home, visits
+
+
+def fit_cells(sample: np.ndarray, cells: int, blocks: float, reach: float) -> np.ndarray:
+    """Centroids that divide vectors of one length whose largest label fills `blocks` blocks.
+
+    Cells only pay where the vectors form clusters. Spread evenly over many directions, a vector is close
+    to the borders of half the cells and would be sent to each; then one cell holds all.
+    """
+    whole = np.eye(1, sample.shape[1])
+    if len(sample) < cells or cells == 1:
+        return whole
+    centres = spherical_kmeans(sample, cells)
+    visits = visited_cells(sample, centres, reach)[1].sum(axis=1).mean()
+    return centres if visits * max(1.0, visits * blocks / cells) < blocks else whole
+
+
+def linked_rows(x: np.ndarray, y: np.ndarray | None, home: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each row and the least row it reaches, among the pairs of `x` with `y` (without `y`: within `x`).
+
+    The rows of `y` count on after those of `x`. Pairs are compared tile by tile, and only those of
+    which one is at home.
+    """
+    first = 0 if y is None else len(x)
+    y = x if y is None else y
+    size = first + len(y)
+    links, root = np.zeros(size, np.int64), np.arange(size)
+    for i in range(0, len(x), TILE_ROWS):
+        low = np.arange(i, min(i + TILE_ROWS, len(x)))
+        ends = [(np.arange(size), root)]
+        for j in range(0 if first else i, len(y), TILE_ROWS):
+            high = np.arange(j, min(j + TILE_ROWS, len(y)))
+            close = x[low] @ y[high].T >= threshold
+            if not close.any():
+                continue
+            high += first
+            close &= home[low][:, None] | home[high]
+            if not first:
+                close &= low[:, None] < high
+            links[low] += close.sum(axis=1)
+            links[high] += close.sum(axis=0)
+            # Within a tile, as many links as rows say who reaches whom.
+            a, b = np.nonzero(close)
+            both = np.concatenate([low, high])
+            ends.append((both, both[local_roots(len(both), a, b + len(low))]))
+        if len(ends) > 1:
+            root = local_roots(size, *(np.concatenate(e) for e in zip(*ends)))
+    return links, root
 
 
 def link_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.93, sample: int = 20_000) -> DataFrame:
@@ -58,63 +118,55 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
 
     The centroids are fitted on about `sample` vectors; every vector is assigned and compared.
     """
-    units = stored(usable(vectors), "unit-vectors")
-    lengths = {r["n"]: r["count"] for r in units.groupBy(F.size("unit").alias("n")).count().collect()}
-    cells = {n: min(MAX_CELLS, math.ceil(rows / ROWS_PER_CELL)) for n, rows in lengths.items()}
-    divided = [n for n in cells if cells[n] > 1]
-    chosen = units.filter(F.size("unit").isin(divided) & (F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= F.lit(
-        1_000_003 * min(1.0, sample / max(sum(lengths.values()), 1)))))
+    rows = vectors.filter("label is not null and size(embedding) > 0").select("vec_id", "label", "embedding", F.size("embedding").alias("width"))
+    per_label = rows.groupBy("width", "label").count()
+    counts = {r["width"]: r for r in per_label.groupBy("width").agg(F.sum("count").alias("all"), F.max("count").alias("most")).collect()}
+    blocks = {n: r["most"] / min(BLOCK_ROWS, max(1, BLOCK_BYTES // (4 * n))) for n, r in counts.items()}
+    divided = [n for n in counts if blocks[n] > 1]
+    share = min(1.0, sample / max(sum(counts[n]["all"] for n in divided), 1)) if divided else 0.0
+    chosen = rows.filter(F.col("width").isin(divided) & (F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) <= F.lit(1_000_003 * share)))
     fitted: dict[int, list] = {n: [] for n in divided}
-    for r in chosen.select("unit").toLocalIterator() if divided else ():
-        fitted[len(r["unit"])].append(r["unit"])
-    # Without enough rows to fit them, or with few rows in all, a length has a single cell.
-    centres = {n: spherical_kmeans(np.array(fitted[n]), cells[n]) if len(fitted.get(n, ())) >= cells[n] > 1 else np.eye(1, n) for n in lengths}
-    apart = {n: np.linalg.norm(c[:, None] - c[None], axis=2) for n, c in centres.items()}
+    for r in chosen.select("embedding").toLocalIterator() if divided else ():
+        fitted[len(r["embedding"])].append(r["embedding"])
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
+    centres = {n: np.eye(1, n) for n in counts}
+    for n, found in fitted.items():
+        if found:
+            x, good = unit_vectors(pa.array(found, pa.list_(pa.float64())), n)
+            centres[n] = fit_cells(x[good], min(MAX_CELLS, math.ceil(counts[n]["most"] / ROWS_PER_CELL)), blocks[n], reach)
 
     def assign(batches):
         for whole in batches:
-            widths = pc.list_value_length(whole.column("unit")).to_numpy()
+            widths = whole.column("width").to_numpy()
             for width in np.unique(widths).tolist():
                 batch = whole.take(pa.array(np.flatnonzero(widths == width)))
-                unit = batch.column("unit")
-                x = unit.flatten().to_numpy().reshape(-1, width)
-                near = x @ centres[width].T
-                home = near.argmax(axis=1)
-                gap = near[np.arange(len(x)), home][:, None] - near
-                visits = (gap <= reach * apart[width][home] + 1e-12) & (np.arange(len(centres[width])) < home[:, None])
-                visits[np.arange(len(x)), home] = True
-                row, cell = np.nonzero(visits)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id").take(pa.array(row)), batch.column("label").take(pa.array(row)), unit.take(pa.array(row)),
-                     pa.array(np.full(len(row), width)), pa.array(cell), pa.array(home[row] == cell)],
-                    names=["vec_id", "label", "unit", "width", "cell", "home"])
-
-    label = units.schema["label"].dataType.simpleString()
-    placed = stored(units.mapInArrow(assign, f"vec_id long, label {label}, unit array<double>, width long, cell long, home boolean"), "cells")
-    blocks = stored(placed.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks")), "cell-blocks")
+                x, good = unit_vectors(batch.column("embedding"), width)
+                home, visits = visited_cells(x, centres[width], reach)
+                row, cell = np.nonzero(visits & good[:, None])
+                visitors = batch.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*visitors.columns, pa.array(cell), pa.array(home[row] == cell)],
+                                                 names=[*visitors.schema.names, "cell", "home"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+    placed = stored(rows.mapInArrow(assign, f"{kinds}, cell long, home boolean"), "cells")
+    in_block = F.least(F.lit(BLOCK_ROWS), F.greatest(F.lit(1), F.floor(F.lit(BLOCK_BYTES) / (4 * F.col("width")))))
+    sizes = stored(placed.groupBy("label", "width", "cell").agg(F.count("*").alias("n")).select(
+        "label", "width", "cell", F.ceil(F.col("n") / in_block).alias("n_blocks")), "cell-blocks")
     # A cell's rows are dealt to blocks, and each row goes to the task of its block and every other.
-    dealt = placed.join(blocks, ["label", "width", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
+    dealt = placed.join(sizes, ["label", "width", "cell"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     dealt = dealt.select("label", "width", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                         "block", "vec_id", "unit", "home")
+                         "block", "vec_id", "embedding", "home")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("vec_id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids, home = ids[order], table.column("home").to_numpy()[order]
-        x = table.column("unit").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
-        block = table.column("block").to_numpy()[order]
-        low, high = np.flatnonzero(block == table.column("low")[0].as_py()), np.flatnonzero(block == table.column("high")[0].as_py())
-        close = x[low] @ x[high].T >= threshold
-        close &= home[low][:, None] | home[high]
-        if table.column("low")[0] == table.column("high")[0]:
-            close &= low[:, None] < high
-        a, b = np.nonzero(close)
-        a, b = low[a], high[b]
-        links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        of_low = pc.equal(table.column("block"), low)
+        parts = [table] if low == high else [table.filter(of_low), table.filter(pc.invert(of_low))]
+        x = [unit_vectors(p.column("embedding").combine_chunks(), table.column("width")[0].as_py())[0] for p in parts]
+        ids, home = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in ("vec_id", "home"))
+        links, root = linked_rows(x[0], x[1] if len(x) > 1 else None, home, threshold)
         linked = np.flatnonzero(links)
-        return pa.table({"vec_id": ids[linked], "n": links[linked], "root": ids[local_roots(len(ids), a, b)[linked]]})
+        return pa.table({"vec_id": ids[linked], "n": links[linked], "root": ids[root[linked]]})
 
     found = stored(dealt.groupBy("label", "width", "cell", "low", "high").applyInArrow(compare, "vec_id long, n long, root long"), "vector-links")
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

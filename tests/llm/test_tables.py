@@ -65,6 +65,32 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(320, 324)] == [(1, 320), (1, 320), (0, 322), (0, 323)]
 
 
+def test_cells_are_used_only_where_vectors_form_clusters():
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    spread = unit(rng.normal(size=(2000, 64)))
+    grouped = unit(unit(rng.normal(size=(16, 64)))[rng.integers(0, 16, 2000)] + rng.normal(size=(2000, 64)) * 0.005)
+    reach = (2 - 2 * 0.93) ** 0.5
+    assert len(embedding_dedup.fit_cells(spread, 16, 16.0, reach)) == 1
+    assert len(embedding_dedup.fit_cells(grouped, 16, 16.0, reach)) == 16
+
+
+@pytest.mark.parametrize("split", [None, 17])
+def test_links_are_the_same_whatever_the_tiles(monkeypatch, split):
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 7)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(12, 6))[rng.integers(0, 12, 50)] + rng.normal(size=(50, 6)) * 0.1
+    x, home = x / np.linalg.norm(x, axis=1, keepdims=True), rng.random(50) < 0.8
+    links, root = embedding_dedup.linked_rows(x[:split], None if split is None else x[split:], home, 0.93)
+    side = np.arange(50) < (split or 0)
+    wanted = (x @ x.T >= 0.93) & (home[:, None] | home) & ~np.eye(50, dtype=bool)
+    if split:
+        wanted &= side[:, None] != side
+    reached = np.linalg.matrix_power(wanted.astype(float) + np.eye(50), 50) > 0
+    assert links.tolist() == wanted.sum(axis=1).tolist() and links.any()
+    assert root.tolist() == reached.argmax(axis=1).tolist()
+
+
 @pytest.mark.parametrize("in_one_task", [0, 10, 10**6])
 def test_components_of_a_chain_and_a_star(spark, monkeypatch, in_one_task):
     monkeypatch.setattr(links, "TASK_LINKS", in_one_task)
