@@ -58,8 +58,11 @@ def join_drafted_by(player_stats: DataFrame, draft_results: DataFrame, standings
 
 
 def semi_rostered_players(player_stats: DataFrame, rosters: DataFrame) -> DataFrame:
-    """All weeks of stats of players rostered in any week of their league."""
-    rostered = rosters.select("league_key", "player_key")
+    """All weeks of stats of players rostered in any week of their league.
+
+    Rosters grow with the stats, however small their files are, so both sides are sorted and merged.
+    """
+    rostered = rosters.select("league_key", "player_key").distinct().hint("merge")
     return player_stats.join(rostered, ["league_key", "player_key"], "left_semi")
 
 
