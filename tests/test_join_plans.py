@@ -6,7 +6,7 @@ import pytest
 
 from leaguelens import jobs
 
-MERGED = ["semi_rostered_players"]
+MERGED = ["semi_rostered_players", "agg_shape"]
 
 
 def plan_of(df) -> str:
