@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PULL_TABLES = ("stat_categories", "standings", "scores", "rosters", "player_stats", "draft_results")
 
@@ -30,14 +31,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def latest_pull(df: DataFrame, league_col: str = "league_key", pull_col: str = "pulled_at") -> DataFrame:
     """Rows of each league's greatest `pulled_at`, whole-row repeats once.
 
-    The per-league maximum is a map-side-combined aggregate with one row per league; the semi
-    join keeps the full table distributed (adaptive execution broadcasts the maxima while they
-    are small and splits a hot league's partition otherwise).
+    The per-league maximum is a map-side-combined aggregate with one small row per league, so it is
+    broadcast and rows of older pulls go while the table is read. Rows that are compared with each
+    other are dealt by their keys, so neither a league nor a file fills a task.
     """
     if pull_col not in df.columns:
         return df.dropDuplicates()
     latest = df.groupBy(league_col).agg(F.max(pull_col).alias(pull_col))
-    return df.join(latest, [league_col, pull_col], "left_semi").dropDuplicates()
+    return deal_by_keys(df.join(F.broadcast(latest), [league_col, pull_col], "left_semi")).dropDuplicates()
+
+
+def deal_by_keys(df: DataFrame) -> DataFrame:
+    """Rows dealt to all shuffle partitions by their text, whole-number and time columns.
+
+    The number is given, since adaptive execution would merge partitions by their compressed size, which
+    is a small part of what repetitive rows take in memory.
+    """
+    keys = [f.name for f in df.schema if isinstance(f.dataType, (T.StringType, T.IntegralType, T.TimestampType))]
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def pull_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from leaguelens import jobs
+from leaguelens.sources.tables import pull_table
 
-MERGED = ["semi_rostered_players", "agg_shape"]
+MERGED = ["semi_rostered_players", "pivot_stats", "agg_shape"]
 
 
 def plan_of(df) -> str:
@@ -19,3 +20,8 @@ def test_player_tables_are_never_broadcast(spark, data_root, name):
     assert re.search(r"SortMergeJoin \[league_key#\d+, player_key#\d+\]", plan)
     assert not re.search(r"BroadcastHashJoin \[league_key#\d+, (player_key|stats_name|game_reference)#", plan)
 
+
+def test_a_pull_is_dealt_by_player_not_by_league(spark, data_root):
+    plan = plan_of(pull_table(spark, data_root, "player_stats", ["stats"]))
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)\), REPARTITION_BY_NUM", plan)
+    assert len(dealt) == 1 and "player_key" in dealt[0] and "stats" not in dealt[0]
