@@ -64,13 +64,17 @@ def team_game_of_rows(rosters: DataFrame, scores: DataFrame) -> DataFrame:
     tg = G.team_games(scores, ordered=False).select(
         "league_key", F.col("team_key").alias("manager_key"), "week", "game_reference",
         "actual_points", "proj_points", "winner_key", "is_consolation", "is_playoffs")
-    j = rosters.join(tg, ["league_key", "manager_key", "week"], "left")
+    # Games grow with the leagues, however small their files are, so they are merged, not broadcast.
+    j = rosters.join(tg.hint("merge"), ["league_key", "manager_key", "week"], "left")
     return j.withColumn("game_result", C.game_result("manager_key", "winner_key"))
 
 
 def game_owners(rosters: DataFrame, standings: DataFrame, scores: DataFrame) -> DataFrame:
-    """Distinct non-NULL (league, game, owner) seen on roster rows."""
-    r = rosters.select("league_key", "manager_key", "week")
+    """Distinct non-NULL (league, game, owner) seen on roster rows.
+
+    A team's week has one game and the same owners on all its rows, so it is looked up once.
+    """
+    r = rosters.select("league_key", "manager_key", "week").distinct()
     r = with_owner(r, standings)
     r = team_game_of_rows(r, scores)
     return (r.select("league_key", "game_reference", "owner")

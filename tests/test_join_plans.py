@@ -25,3 +25,8 @@ def test_a_pull_is_dealt_by_player_not_by_league(spark, data_root):
     plan = plan_of(pull_table(spark, data_root, "player_stats", ["stats"]))
     dealt = re.findall(r"Exchange hashpartitioning\((.*)\), REPARTITION_BY_NUM", plan)
     assert len(dealt) == 1 and "player_key" in dealt[0] and "stats" not in dealt[0]
+
+
+@pytest.mark.parametrize("name", ["agg_shape"])
+def test_games_are_never_broadcast(spark, data_root, name):
+    assert not re.search(r"BroadcastHashJoin \[league_key#\d+, manager_key#\d+, week#", plan_of(getattr(jobs, name)(spark, data_root)))
