@@ -2,6 +2,7 @@
 
 import json
 
+from leaguelens.sources import files
 from leaguelens.sources.files import META_FILE, export_csv, ingest_response_files
 
 
@@ -48,3 +49,12 @@ def test_export_csv_joins_arrays(spark, tmp_path):
     export_csv(df, str(tmp_path / "out"))
     back = spark.read.option("header", True).csv(str(tmp_path / "out")).collect()
     assert [(r.name, r.eligible_pos) for r in back] == [("a", "QB|W/R/T")]
+
+
+def test_files_of_a_batch_are_looked_up_in_few_tasks(spark, tmp_path, monkeypatch):
+    put(tmp_path / "landing" / "game", 31, "<fantasy_content/>", {"http_status": 200})  # made-up response
+    used, append = [], files.append_available
+    monkeypatch.setattr(files, "append_available", lambda *a: used.append(int(spark.conf.get(files.LISTING_TASKS))) or append(*a))
+    before = spark.conf.get(files.LISTING_TASKS)
+    assert ingest_response_files(spark, str(tmp_path / "landing"), str(tmp_path / "state")).count() == 1
+    assert used[0] <= 4 * spark.sparkContext.defaultParallelism and spark.conf.get(files.LISTING_TASKS) == before
