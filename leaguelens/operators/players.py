@@ -18,11 +18,24 @@ def stat_entries(player_stats: DataFrame) -> DataFrame:
                 F.col("stat.stat_id").alias("stat_id"), F.col("stat.value").alias("value"))
 
 
+def names_by_stat_id(stat_categories: DataFrame) -> DataFrame:
+    """Per league, `_names`: a map from each stat id to the names it has, usually one."""
+    ids = stat_categories.where(F.col("stat_id").isNotNull()).groupBy("league_key", "stat_id").agg(
+        F.collect_list(F.struct("name")).alias("names"))
+    return ids.groupBy("league_key").agg(F.map_from_entries(F.collect_list(F.struct("stat_id", "names"))).alias("_names"))
+
+
 def join_stat_names(player_stats: DataFrame, stat_categories: DataFrame) -> DataFrame:
-    """Names each stat value; ids the league does not know keep a NULL name."""
-    names = stat_categories.select("league_key", "stat_id", "name")
-    return (stat_entries(player_stats).join(names, ["league_key", "stat_id"], "left")
-            .select("league_key", "player_key", "week", "stat_pos", "stat_id", "name", "value"))
+    """Names each stat value; ids the league does not know keep a NULL name.
+
+    A player-week meets its league's names before its stats are listed, so single stats are never
+    shuffled or sorted.
+    """
+    rows = player_stats.join(names_by_stat_id(stat_categories), "league_key", "left").select(
+        "league_key", "player_key", "week", "_names", F.posexplode("stats").alias("stat_pos", "stat"))
+    return rows.select("league_key", "player_key", "week", "stat_pos", "stat",
+                       F.explode_outer(F.try_element_at("_names", F.col("stat.stat_id"))).alias("named")).select(
+        "league_key", "player_key", "week", "stat_pos", "stat.stat_id", "named.name", "stat.value")
 
 
 def unknown_stat_ids(player_stats: DataFrame, stat_categories: DataFrame) -> DataFrame:
