@@ -47,9 +47,11 @@ def unknown_stat_ids(player_stats: DataFrame, stat_categories: DataFrame) -> Dat
 
 def named_stat_values(player_stats: DataFrame, stat_categories: DataFrame) -> DataFrame:
     """Known, non-NULL stat values under their names; ids sharing a name stay separate rows."""
-    names = stat_categories.select("league_key", "stat_id", F.col("name").alias("stat_name"))
-    return (stat_entries(player_stats).where(F.col("value").isNotNull())
-            .join(names, ["league_key", "stat_id"]))
+    rows = player_stats.join(names_by_stat_id(stat_categories), "league_key").select(
+        "league_key", "player_key", "week", "_names", F.explode("stats").alias("stat")).where(F.col("stat.value").isNotNull())
+    return rows.select("league_key", "player_key", "week", "stat",
+                       F.explode(F.try_element_at("_names", F.col("stat.stat_id"))).alias("named")).select(
+        "league_key", "player_key", "week", "stat.stat_id", "stat.value", F.col("named.name").alias("stat_name"))
 
 
 def picks(draft_results: DataFrame) -> DataFrame:
