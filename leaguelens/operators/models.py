@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from leaguelens.functions import columns as C
 from leaguelens.functions.udf import python_parallelism, ship_by_value
 from leaguelens.operators import games as G
+from leaguelens.operators import players as P
 
 ship_by_value(__name__)
 
@@ -79,6 +80,7 @@ def player_points_forecast(player_stats: DataFrame, first_week: int = 10,
 FIT_SCHEMA = T.StructType([
     T.StructField("league_key", T.StringType()), T.StructField("k", T.IntegerType()),
     T.StructField("xtx", T.ArrayType(T.DoubleType())), T.StructField("xty", T.ArrayType(T.DoubleType())),
+    T.StructField("seen", T.ArrayType(T.LongType())),
 ])
 
 WEIGHT_SCHEMA = T.StructType([
@@ -88,61 +90,66 @@ WEIGHT_SCHEMA = T.StructType([
 
 
 def _normal_equations(batches):
-    """Partial X'X and X'y per league for one partition's rows."""
-    acc: dict[str, list] = {}
+    """X'X, X'y and the entries seen of each stat, per league. Rows come sorted by league, so one
+    league's sums are held at a time."""
+    def total(league, sums):
+        return pd.DataFrame({"league_key": [league], "k": [len(sums[1])], "xtx": [sums[0].ravel()], "xty": [sums[1]], "seen": [sums[2]]})
+
+    league, sums = None, None
     for pdf in batches:
         for lk, g in pdf.groupby("league_key", sort=False):
             k = int(g["k"].iat[0])
-            x = np.vstack(g["x"].to_numpy()) if len(g) else np.zeros((0, k))
-            y = g["points"].to_numpy(dtype=float)
-            xtx, xty = x.T @ x, x.T @ y
-            if lk in acc:
-                acc[lk][1] += xtx
-                acc[lk][2] += xty
-            else:
-                acc[lk] = [k, xtx, xty]
-    if acc:
-        yield pd.DataFrame({"league_key": list(acc), "k": [v[0] for v in acc.values()],
-                            "xtx": [v[1].ravel().tolist() for v in acc.values()],
-                            "xty": [v[2].tolist() for v in acc.values()]})
+            row = np.repeat(np.arange(len(g)), [len(i) for i in g["stat"]])
+            stat = np.concatenate(g["stat"].to_numpy()).astype(np.int64)
+            x, y = np.zeros((len(g), k)), g["points"].to_numpy(dtype=float)
+            np.add.at(x, (row, stat), np.concatenate(g["value"].to_numpy()).astype(float))
+            part = [x.T @ x, x.T @ y, np.bincount(stat, minlength=k)]
+            if lk == league:
+                sums = [a + b for a, b in zip(sums, part)]
+                continue
+            if league is not None:
+                yield total(league, sums)
+            league, sums = lk, part
+    if league is not None:
+        yield total(league, sums)
 
 
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Weights of the stats that were seen."""
     k = int(pdf["k"].iat[0])
     xtx = np.sum([np.asarray(a).reshape(k, k) for a in pdf["xtx"]], axis=0)
     xty = np.sum([np.asarray(a) for a in pdf["xty"]], axis=0)
-    w = np.linalg.pinv(xtx, rcond=1e-10, hermitian=True) @ xty
-    return pd.DataFrame({"league_key": pdf["league_key"].iat[0], "i": np.arange(k, dtype="int32"), "weight": w})
+    seen = np.flatnonzero(np.sum([np.asarray(a) for a in pdf["seen"]], axis=0))
+    w = np.linalg.pinv(xtx[np.ix_(seen, seen)], rcond=1e-10, hermitian=True) @ xty[seen]
+    return pd.DataFrame({"league_key": pdf["league_key"].iat[0], "i": seen.astype("int32"), "weight": w})
+
+
+# Parts that a league's players are dealt to, each with sums of its own, so that a large league is shared.
+LEAGUE_PARTS = 4
 
 
 def scoring_weights_fit(player_stats: DataFrame, stat_categories: DataFrame) -> DataFrame:
     """Each league's points per unit of every named stat: the minimum-norm least-squares fit of
     points on the stat values, without intercept.
 
-    Rows become dense vectors over the league's stat names in Spark; each partition sums its
-    rows' X'X and X'y per league, the partials are added up per league, and each league's small
-    system (one equation per stat name) is solved with a pseudo-inverse.
+    A row's stats are looked up in its league's names, so they are never listed as rows of their
+    own. Tasks sum X'X and X'y over a part of a league, the parts are added up, and each league's
+    small system (one equation per stat name) is solved with a pseudo-inverse.
     """
+    names = P.names_by_stat_id(stat_categories.where(F.col("name").isNotNull())).withColumn(
+        "stat_names", F.array_sort(F.array_distinct(F.flatten(F.map_values("_names"))["name"])))
+    places = names.select("league_key", F.size("stat_names").alias("k"), F.transform_values(
+        "_names", lambda _, named: F.transform(named, lambda n: F.array_position("stat_names", n["name"]) - 1)).alias("places"))
     rows = player_stats.where((F.size("stats") > 0) & F.forall("stats", lambda s: s["value"].isNotNull()))
-    rows = rows.select("league_key", "player_key", "week", "points",
-                       F.posexplode("stats").alias("_p", "s"))
-    names = stat_categories.select("league_key", F.col("stat_id").alias("_id"), F.col("name").alias("stat_name"))
-    named = (rows.join(names, (rows.league_key == names.league_key) & (F.col("s.stat_id") == F.col("_id")))
-             .drop(names.league_key)
-             .groupBy("league_key", "player_key", "week", "points", "stat_name").agg(F.sum("s.value").alias("v")))
-    index = (named.select("league_key", "stat_name").distinct()
-             .withColumn("i", (F.row_number().over(Window.partitionBy("league_key").orderBy("stat_name")) - 1)
-                         .cast("int")))
-    sizes = index.groupBy("league_key").agg(F.count(F.lit(1)).cast("int").alias("k"))
-    vec = (named.join(index, ["league_key", "stat_name"])
-           .groupBy("league_key", "player_key", "week", "points")
-           .agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
-           .join(sizes, "league_key")
-           .select("league_key", "points", "k",
-                   F.transform(F.sequence(F.lit(0), F.col("k") - 1),
-                               lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0))).alias("x")))
-    partials = vec.mapInPandas(_normal_equations, schema=FIT_SCHEMA)
-    weights = partials.groupBy("league_key").applyInPandas(_solve, schema=WEIGHT_SCHEMA)
+    entries = F.flatten(F.transform("stats", lambda s: F.transform(
+        F.coalesce(F.try_element_at("places", s["stat_id"]), F.array().cast("array<bigint>")),
+        lambda i: F.struct(i.alias("stat"), s["value"].alias("value")))))
+    dealt = rows.join(places, "league_key").select("league_key", "player_key", "points", "k", entries.alias("e")).where(
+        F.size("e") > 0).select("league_key", "points", "k", "e.stat", "e.value", F.pmod(F.hash("player_key"), F.lit(LEAGUE_PARTS)).alias("part"))
+    dealt = dealt.repartition(python_parallelism(dealt.sparkSession), "league_key", "part").sortWithinPartitions("league_key", "part")
+    sums = dealt.drop("part").mapInPandas(_normal_equations, schema=FIT_SCHEMA)
+    weights = sums.groupBy("league_key").applyInPandas(_solve, schema=WEIGHT_SCHEMA)
+    index = names.select("league_key", F.posexplode("stat_names").alias("i", "stat_name"))
     return weights.join(index, ["league_key", "i"]).select("league_key", "stat_name", "weight")
 
 

@@ -32,7 +32,7 @@ def test_games_are_never_broadcast(spark, data_root, name):
     assert not re.search(r"BroadcastHashJoin \[league_key#\d+, manager_key#\d+, week#", plan_of(getattr(jobs, name)(spark, data_root)))
 
 
-@pytest.mark.parametrize("name", ["join_stat_names", "stat_leaders"])
+@pytest.mark.parametrize("name", ["join_stat_names", "stat_leaders", "scoring_weights_fit"])
 def test_single_stats_are_never_shuffled(spark, data_root, name):
     """Player-weeks are joined with their league's names; their stats are listed after that."""
     assert not re.search(r"Join \[league_key#\d+, (stat_id#|s#\d+\.stat_id)", plan_of(getattr(jobs, name)(spark, data_root)))
