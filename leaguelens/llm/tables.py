@@ -9,7 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguelens.session import fresh_folder
+from leaguelens.session import stored
+
+__all__ = ["block_count", "resident", "stored", "text_bytes"]
 
 BLOCK_BYTES = 16 << 20
 
@@ -27,17 +29,6 @@ def resident(key: Hashable, build: Callable[[], Any]) -> Any:
     return _resident[key]
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table once to the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor costs no more than its own tasks, and a table used
-    several times is computed once.
-    """
-    path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def block_count(spark: SparkSession, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks keep each below `block_bytes`, with one for every shuffle partition at least.
 

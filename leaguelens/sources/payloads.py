@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.functions import columns as C
 from leaguelens.operators.games import complete_week_flags
+from leaguelens.session import stored
 from leaguelens.sources import xml as X
 
 REQUEST_COLUMNS = ["payload_id", "league_key", "resource", "week", "team_key", "chunk", "fetched_at"]
@@ -263,7 +264,7 @@ def write_league_tables(payloads: DataFrame, out_dir: str) -> DataFrame:
     every league with a good response.
     """
     out_dir = out_dir.rstrip("/")
-    classes = classify_payloads(payloads)
+    classes = stored(classify_payloads(payloads), "response-classes")
     (payloads.join(classes.where(F.col("status") != "ok").select("payload_id", F.col("status").alias("reason")),
                    "payload_id")
      .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))

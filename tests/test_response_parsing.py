@@ -17,3 +17,7 @@ def parses(df) -> int:
 def test_root_name(spark, body, root):
     df = spark.createDataFrame([(body,)], "payload string")
     assert df.select(X.root_name(df.payload)).first()[0] == root
+
+
+def test_league_tables_reuse_the_classification(spark, data_root):
+    assert parses(jobs.parse_league_tables(spark, data_root)) == 0
