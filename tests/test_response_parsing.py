@@ -21,3 +21,7 @@ def test_root_name(spark, body, root):
 
 def test_league_tables_reuse_the_classification(spark, data_root):
     assert parses(jobs.parse_league_tables(spark, data_root)) == 0
+
+
+def test_validation_reuses_the_classification(spark, data_root):
+    assert parses(jobs.validate_payloads(spark, data_root)) == 0
