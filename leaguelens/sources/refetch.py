@@ -12,11 +12,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leaguelens.session import stored
 from leaguelens.sources.payloads import classify_payloads, good_responses, scan_matchups
 
 # The provider answers for at most so many players at once.
 PLAYERS_PER_REQUEST = 24
 ONCE_PER_LEAGUE = ("teams", "standings", "settings", "draftresults")
+# Of rosters and players responses, only the player keys are read.
+ROSTER_KEYS = "team struct<roster struct<players struct<player array<struct<player_key string>>>>>"
+PLAYER_KEYS = "league struct<players struct<player array<struct<player_key string>>>>"
 PLAN = "league_key string, resource string, week int, team_key string, batch int, player_keys array<string>"
 
 
@@ -41,8 +45,9 @@ def refetch_plan(payloads: DataFrame) -> DataFrame:
     known = payloads.where(F.col("league_key").isNotNull())
     leagues = known.groupBy("league_key").agg(F.max("week").alias("last_week"))
     weeks = leagues.where("last_week >= 1").select("league_key", F.explode(F.sequence(F.lit(1), "last_week")).alias("week"))
-    good = lambda resource: good_responses(known, resource, latest=False).where("_good")
-    teams, rosters = good("teams"), good("roster")
+    good = lambda resource, schema=None: good_responses(known, resource, latest=False, schema=schema).where("_good")
+    # Rosters are used for their requests and for their players, so they are parsed once and kept.
+    teams, rosters = good("teams"), stored(good("roster", ROSTER_KEYS).select("league_key", "week", "team_key", "x"), "good-rosters")
 
     others = classify_payloads(known.where(F.col("resource").isin(*ONCE_PER_LEAGUE[1:]))).where("status = 'ok'")
     done = others.select("league_key", "resource").unionByName(teams.select("league_key", "resource"))
@@ -53,6 +58,6 @@ def refetch_plan(payloads: DataFrame) -> DataFrame:
     members = teams.select("league_key", F.explode("x.league.teams.team.team_key").alias("team_key")).where("team_key is not null").distinct()
     slots = members.join(weeks, "league_key").join(
         rosters.select("league_key", "week", "team_key"), ["league_key", "week", "team_key"], "left_anti").withColumn("resource", F.lit("roster"))
-    players = missing_players(rosters, good("players"), weeks).withColumn("resource", F.lit("players"))
+    players = missing_players(rosters, good("players", PLAYER_KEYS), weeks).withColumn("resource", F.lit("players"))
     plan = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [players, slots, scoreboards, once])
     return plan.select([F.col(f.name).cast(f.dataType) for f in known.sparkSession.createDataFrame([], PLAN).schema])

@@ -1,5 +1,7 @@
 """Responses are parsed once in a job, and documents are told apart whatever stands around their root."""
 
+import re
+
 import pytest
 
 from leaguelens import jobs
@@ -25,3 +27,9 @@ def test_league_tables_reuse_the_classification(spark, data_root):
 
 def test_validation_reuses_the_classification(spark, data_root):
     assert parses(jobs.validate_payloads(spark, data_root)) == 0
+
+
+def test_rosters_are_parsed_once_for_the_refetch_plan(spark, data_root):
+    plan = jobs.refetch_plan(spark, data_root)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the classification of other responses still names them, in its cases.
+    assert "= scoreboard)" in plan and not re.search(r"= roster\)(?! THEN)", plan)
