@@ -25,7 +25,8 @@ def game_reference(scores: DataFrame) -> DataFrame:
         "league_key", "week", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     in_week = Window.partitionBy("league_key", "week").orderBy("matchup_pos")
     numbered = scores.withColumn("_in_week", F.row_number().over(in_week) - 1)
-    return (numbered.join(offsets, ["league_key", "week"])
+    # Matchups grow with the leagues, however small their files are, so they are merged, not broadcast.
+    return (numbered.join(offsets.hint("merge"), ["league_key", "week"])
             .withColumn("game_reference", (F.col("_offset") + F.col("_in_week")).cast("bigint"))
             .drop("_offset", "_in_week"))
 

@@ -36,3 +36,8 @@ def test_games_are_never_broadcast(spark, data_root, name):
 def test_single_stats_are_never_shuffled(spark, data_root, name):
     """Player-weeks are joined with their league's names; their stats are listed after that."""
     assert not re.search(r"Join \[league_key#\d+, (stat_id#|s#\d+\.stat_id)", plan_of(getattr(jobs, name)(spark, data_root)))
+
+
+def test_matchups_are_merged_with_their_week(spark, data_root):
+    plan = plan_of(jobs.team_games(spark, data_root))
+    assert re.search(r"SortMergeJoin \[league_key#\d+, week#", plan) and not re.search(r"BroadcastHashJoin \[league_key#\d+, week#", plan)
