@@ -34,14 +34,22 @@ LONGEST = 40
 PIECE_BYTES = 12
 SMOOTHING = 0.5
 REMEMBERED_WORDS = 400_000
+TEXTS = 256  # taken out of a batch at a time
 # Signs such as ½, ② and Ⅷ are word characters to Python, but no letters.
-_number_signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_letters = re.compile(r"[^\W\d_%s]{1,%d}" % (_number_signs, LONGEST)).findall
+_number_signs = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_letters = re.compile(r"[^\W\d_]{1,%d}" % LONGEST).findall
 
 
 def words_of(text: str) -> list[str]:
-    """Letter runs of a text in lower case, in parts if very long."""
-    return _letters(text.lower())
+    """Letter runs of a text in lower case, in parts if very long.
+
+    Number signs become spaces first. In the pattern, each letter would be compared with all of them.
+    """
+    text = text.lower()
+    if not text.isascii():
+        for sign in _number_signs.intersection(text):
+            text = text.replace(sign, " ")
+    return _letters(text)
 
 
 def spelled(word: str) -> list[bytes]:
@@ -132,8 +140,8 @@ class Model:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Most likely language of each text and its posterior probability."""
         names, sure = [], []
-        for lo in range(0, len(texts), 256):
-            found = [words_of(t) if t else [] for t in texts[lo:lo + 256]]
+        for lo in range(0, len(texts), TEXTS):
+            found = [words_of(t) if t else [] for t in texts[lo:lo + TEXTS]]
             words = list(chain.from_iterable(found))
             ids = list(map(self.seen.get, words))
             new = {w for w, i in zip(words, ids) if i is None}
@@ -215,7 +223,10 @@ def identify(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = resident(("languages", name), lambda: shared.value)
         for batch in batches:
-            names, sure = own.predict(batch.column("text").to_pylist())
+            names, sure, texts = [], [], batch.column("text")
+            for lo in range(0, batch.num_rows, TEXTS):
+                for all_rows, rows in zip((names, sure), own.predict(texts.slice(lo, TEXTS).to_pylist())):
+                    all_rows += rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [pa.array(names, pa.string()), pa.array(sure, pa.float64())],
                 names=[f.name for f in kept] + ["lang_pred", "score"])

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pytest
@@ -188,6 +189,18 @@ def test_language_held_out_accuracy(spark):
     assert model.predict([None, "12 34", "", "½ ② Ⅷ"]) == (["und"] * 4, [0.0] * 4)
 
 
+def test_number_signs_split_words_at_little_cost():
+    assert language_id.words_of("A\u00bdb \u2461c\u2167\u00e9") == ["a", "b", "c", "\u00e9"]
+    text, plain = "\u00e9t\u00e9 \u4f60\u597d " * 20_000, re.compile(r"[^\W\d_]{1,40}").findall
+
+    def seconds(split):
+        begun = time.process_time()
+        split(text)
+        return time.process_time() - begun
+
+    assert min(seconds(language_id.words_of) for _ in range(5)) < 5 * min(seconds(plain) for _ in range(5))
+
+
 def test_word_chance_sums_over_segmentations():
     model = language_id.Model(["x"], [b" ", b"a", b"b", b"ab", b" a"], np.array([[.1], [.2], [.3], [.25], [.15]]))
     total = model.forward([b" ab"], model.lattice([b" ab"]))[-1][0, 0]
