@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from leaguelens.llm import blocks as B
 from leaguelens.llm.hashing import U64, mix, window_hashes, word_chunks
 from leaguelens.llm.links import components
-from leaguelens.llm.tables import stored
+from leaguelens.llm.tables import release, stored
 
 COUNTERS = 1 << 17
 PIVOTS = 3
@@ -79,10 +79,12 @@ def screened_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     column = lambda t: t.column("text").cast(pa.large_string()).combine_chunks() if t.num_rows else pa.array([], pa.large_string())
 
     def send(table: pa.Table) -> pa.Table:
+        release()
         names, counts = np.unique(np.concatenate([early(s) for s in shingle_sets(column(table), size)]), return_counts=True)
         return B.outgoing(table.column("block")[0].as_py(), names, counts, buckets)
 
     def screen(table: pa.Table, answers: pa.Table) -> pa.Table:
+        release()
         known, sets = B.known_shared(answers), shingle_sets(column(table), size)
         stay = [len(s) > 0 and B.is_shared(early(s), known, buckets).sum() >= asked(least_shared(len(s), percent)) for s in sets]
         return pa.table({"doc_id": table.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),

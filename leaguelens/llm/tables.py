@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leaguelens.session import stored
 
-__all__ = ["block_count", "resident", "stored", "text_bytes"]
+__all__ = ["block_count", "release", "resident", "stored", "text_bytes"]
 
 BLOCK_BYTES = 16 << 20
 
@@ -29,6 +29,11 @@ def resident(key: Hashable, build: Callable[[], Any]) -> Any:
     return _resident[key]
 
 
+def release() -> None:
+    """Let go of what `resident` keeps, before other work of this Python worker that needs the memory."""
+    _resident.clear()
+
+
 def block_count(spark: SparkSession, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks keep each below `block_bytes`, with one for every shuffle partition at least.
 

@@ -8,10 +8,11 @@ import string
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from leaguelens.llm import byte_bpe, language_id, personal_data, phrase_fingerprint, shingle_join, source_mix, substring_dedup
+from leaguelens.llm import byte_bpe, language_id, personal_data, phrase_fingerprint, shingle_join, source_mix, substring_dedup, tables
 from leaguelens.llm.jobs import rank_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +175,17 @@ def test_mix_meets_targets(spark, docs, texts, nothing):
     assert source_mix.mix_sources(nothing, [1.0]).count() == 0
 
 
+def test_shingle_sets_are_made_without_what_earlier_work_kept(spark, monkeypatch):
+    docs, steps = spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), []
+    grouped = type(docs.groupBy("doc_id"))
+    apply = grouped.applyInArrow
+    monkeypatch.setattr(grouped, "applyInArrow", lambda self, step, schema: steps.append(step) or apply(self, step, schema))
+    shingle_join.screened_sets(docs, 5, 75)
+    assert tables.resident("a large model", lambda: 1) == 1
+    steps[0](pa.table({"block": [0], "text": ["a b c"]}))
+    assert tables.resident("a large model", lambda: 2) == 2
+
+
 def test_capped_source_passes_on_its_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes, [5.0, 2.0, 1.0]).collect()}
