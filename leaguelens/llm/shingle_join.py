@@ -42,16 +42,34 @@ def least_shared(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 
 
 def pack(s: np.ndarray) -> bytes:
-    """The upper 48 bits of sorted shingle hashes, which still tell the shingles of a pair apart."""
-    return (s >> U64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The upper 48 bits of sorted shingle hashes, which still tell the shingles of a pair apart.
+
+    The first byte of each hash hardly changes from one to the next, so it takes about a bit: a set bit
+    per hash, with a clear bit at each step to the next value. The other five bytes follow as they are.
+    """
+    if not len(s):
+        return b""
+    steps = np.zeros(len(s) + 256, np.uint8)
+    steps[np.arange(len(s)) + (s >> U64(56)).astype(np.int64)] = 1
+    return np.packbits(steps).tobytes() + (s >> U64(16)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    """The 48 bits of each hash of a packed set, sorted."""
+    n = packed_size(len(packed))
+    wide = np.zeros((n, 8), np.uint8)
+    if n:
+        data = np.frombuffer(packed, np.uint8)
+        wide[:, :5] = data[-5 * n:].reshape(-1, 5)
+        wide[:, 5] = np.flatnonzero(np.unpackbits(data[:-5 * n])) - np.arange(n)
     return wide.view(U64).ravel()
 
 
+def packed_size(length: int) -> int:
+    """How many hashes a packed set of `length` bytes holds: n take 5 n + ceil((n + 256) / 8) bytes."""
+    return max(0, (length - 32) * 8 // 41)
+
+
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     sets = []
@@ -103,8 +121,9 @@ def frequent_slots(sets: DataFrame) -> dict[int, int]:
     def count(batches):
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            data = unpack(b"".join(batch.column("shingles").to_pylist()))
-            total += np.bincount((data % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for lo in range(0, batch.num_rows, 256):
+                data = np.concatenate([unpack(x) for x in batch.column("shingles").slice(lo, 256).to_pylist()])
+                total += np.bincount((data % U64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": used, "n": total[used]})
 

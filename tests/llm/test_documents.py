@@ -175,6 +175,16 @@ def test_mix_meets_targets(spark, docs, texts, nothing):
     assert source_mix.mix_sources(nothing, [1.0]).count() == 0
 
 
+def test_packed_shingles_are_small_and_whole():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 2, 7, 8, 9, 600, 5000):
+        shingles = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        packed = shingle_join.pack(shingles)
+        assert (shingle_join.unpack(packed) == shingles >> np.uint64(16)).all() and len(packed) <= 5.125 * len(shingles) + 33
+    ends = np.array([0, 2**64 - 1], np.uint64)
+    assert (shingle_join.unpack(shingle_join.pack(ends)) == ends >> np.uint64(16)).all()
+
+
 def test_shingle_sets_are_made_without_what_earlier_work_kept(spark, monkeypatch):
     docs, steps = spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), []
     grouped = type(docs.groupBy("doc_id"))
