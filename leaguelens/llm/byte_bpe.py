@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leaguelens.llm.tables import resident
+from leaguelens.llm.tables import few_rows, resident
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -165,12 +165,12 @@ class Encoder(dict):
 
 
 def _append(df: DataFrame, names: list[str], kinds: list[T.DataType], work) -> DataFrame:
-    """Run `work(column) -> arrays` over batches of one input column, keeping all columns."""
+    """Run `work(batch) -> arrays` over a few rows at a time, keeping all columns."""
     schema = T.StructType([f for f in df.schema.fields if f.name not in names]
                           + [T.StructField(n, k) for n, k in zip(names, kinds)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             kept = [n for n in batch.schema.names if n not in names]
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in kept] + work(batch), names=kept + names)
 

@@ -27,14 +27,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.llm.byte_bpe import read_ranks
-from leaguelens.llm.tables import resident, stored
+from leaguelens.llm.tables import few_rows, resident, stored
 
 UNDETERMINED = "und"
 LONGEST = 40
 PIECE_BYTES = 12
 SMOOTHING = 0.5
 REMEMBERED_WORDS = 400_000
-TEXTS = 256  # taken out of a batch at a time
+TEXTS = 256  # scored at a time
 # Signs such as ½, ② and Ⅷ are word characters to Python, but no letters.
 _number_signs = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _letters = re.compile(r"[^\W\d_]{1,%d}" % LONGEST).findall
@@ -222,11 +222,8 @@ def identify(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = resident(("languages", name), lambda: shared.value)
-        for batch in batches:
-            names, sure, texts = [], [], batch.column("text")
-            for lo in range(0, batch.num_rows, TEXTS):
-                for all_rows, rows in zip((names, sure), own.predict(texts.slice(lo, TEXTS).to_pylist())):
-                    all_rows += rows
+        for batch in few_rows(batches):
+            names, sure = own.predict(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [pa.array(names, pa.string()), pa.array(sure, pa.float64())],
                 names=[f.name for f in kept] + ["lang_pred", "score"])

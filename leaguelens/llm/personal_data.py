@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaguelens.llm.tables import few_rows
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -292,7 +294,7 @@ def all_spans(text: str, weights: np.ndarray, caution: float = 1.0) -> tuple[lis
 def train(docs: DataFrame, sample: int = 300) -> np.ndarray:
     """Fit the random field on at most `sample` short regions, taken in hash order."""
     def short_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [t.as_py() or "" for t in batch.column("text")]
             found = [t[a:b] for t in texts for a, b in regions(t) if b - a <= 160]
             yield pa.RecordBatch.from_pydict({"region": pa.array(found, pa.string())})
@@ -309,7 +311,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame, weights: np.ndarray
     rows = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             both = [all_spans(t.as_py() or "", shared.value) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(f.name) for f in kept] + [pa.array([rows(x[i]) for x in both], kind) for i in (0, 1)],
@@ -338,7 +340,7 @@ def redact(found: DataFrame) -> DataFrame:
     names = [n for n in found.columns if n not in ("base", "found")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = pa.array([cover(t.as_py(), s.as_py()) if s.as_py() else t.as_py() for t, s in
                               zip(batch.column("text"), batch.column("found"))], pa.string())
             yield pa.RecordBatch.from_arrays([texts if n == "text" else batch.column(n) for n in names], names=names)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguelens.session import stored
 
-__all__ = ["block_count", "release", "resident", "stored", "text_bytes"]
+__all__ = ["block_count", "few_rows", "release", "resident", "stored", "text_bytes"]
 
 BLOCK_BYTES = 16 << 20
+FEW_ROWS = 256
 
 _resident: dict[Hashable, Any] = {}
 
@@ -34,6 +36,17 @@ def release() -> None:
     _resident.clear()
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches.
+
+    Spark hands over thousands of long texts at once. What is made of them, and the batch that goes back,
+    would take several times that memory in the Python worker and in the executor.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, FEW_ROWS):
+            yield batch.slice(start, FEW_ROWS)
+
+
 def block_count(spark: SparkSession, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks keep each below `block_bytes`, with one for every shuffle partition at least.
 

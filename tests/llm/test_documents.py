@@ -196,6 +196,22 @@ def test_shingle_sets_are_made_without_what_earlier_work_kept(spark, monkeypatch
     assert tables.resident("a large model", lambda: 2) == 2
 
 
+def test_long_batches_are_worked_on_and_returned_in_small_ones(spark, monkeypatch):
+    docs, steps = spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), []
+    kind = type(docs)
+    apply = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda self, step, schema: steps.append(step) or apply(self, step, schema))
+    byte_bpe.encode(spark, docs, rank_file())
+    language_id.identify(spark, docs, language_id.Model(["en"], [b" ", b"a"], np.ones((2, 1)) / 2))
+    personal_data.redact(personal_data.find_personal_data(spark, docs, np.zeros((len(personal_data.KINDS), personal_data.N_FEATURES))))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": ["a"] * 1000, "base": [[]] * 1000, "found": [[]] * 1000})
+    for step in steps:
+        parts = list(step(iter([batch])))
+        assert [i for part in parts for i in part.column("doc_id").to_pylist()] == list(range(1000))
+        assert max(part.num_rows for part in parts) <= tables.FEW_ROWS
+    assert len(steps) == 4
+
+
 def test_capped_source_passes_on_its_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes, [5.0, 2.0, 1.0]).collect()}
