@@ -48,20 +48,26 @@ def restated_matchups(scores: DataFrame, rosters: DataFrame, player_stats: DataF
 
 def extra_points(player_stats: DataFrame, stat_categories: DataFrame, per_unit: dict[str, float]) -> DataFrame:
     """What each player-week would score more under changed rules: `per_unit` points for each unit of
-    a named stat. A league's rules fit in one small map, so stats need not be exploded."""
+    a named stat. A league's rules fit in one small map, so stats need not be exploded.
+
+    Other columns than `stats` pass through."""
     rule = F.create_map(*[F.lit(x) for item in per_unit.items() for x in item])
     rules = stat_categories.where(F.col("name").isin(list(per_unit))).groupBy("league_key", "stat_id").agg(
         F.first(rule[F.col("name")]).cast("double").alias("rule")).groupBy("league_key").agg(
         F.map_from_entries(F.collect_list(F.struct("stat_id", "rule"))).alias("rules"))
     add = lambda total, s: total + F.coalesce(s["value"] * F.try_element_at("rules", s["stat_id"]), F.lit(0.0))
-    return player_stats.join(rules, "league_key").select(
-        "league_key", "player_key", "week", F.aggregate("stats", F.lit(0.0), add).alias("extra"))
+    return player_stats.join(rules, "league_key").withColumn("extra", F.aggregate("stats", F.lit(0.0), add)).drop("stats", "rules")
 
 
 def what_if_scoring(scores: DataFrame, rosters: DataFrame, player_stats: DataFrame, stat_categories: DataFrame,
                     per_unit: dict[str, float]) -> DataFrame:
     """Each team's regular-season record, points and rank if starters had scored by changed rules."""
-    extra = starters(rosters).join(extra_points(player_stats, stat_categories, per_unit), ["league_key", "player_key", "week"]).groupBy(
+    return rescored_ranks(scores, rosters, extra_points(player_stats, stat_categories, per_unit))
+
+
+def rescored_ranks(scores: DataFrame, rosters: DataFrame, extra: DataFrame) -> DataFrame:
+    """Each team's record, points and rank with the `extra` points of its starters' player-weeks."""
+    extra = starters(rosters).join(extra.select("league_key", "player_key", "week", "extra"), ["league_key", "player_key", "week"]).groupBy(
         "league_key", "team_key", "week").agg(F.sum("extra").alias("extra"))
     m = by_matchup(scores.where(~F.col("is_playoffs")), extra)
     new = lambda n: F.col(f"side_{n}.act") + F.coalesce(f"side_{n}.extra", F.lit(0.0))

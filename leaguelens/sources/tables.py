@@ -31,14 +31,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def latest_pull(df: DataFrame, league_col: str = "league_key", pull_col: str = "pulled_at") -> DataFrame:
     """Rows of each league's greatest `pulled_at`, whole-row repeats once.
 
-    The per-league maximum is a map-side-combined aggregate with one small row per league, so it is
-    broadcast and rows of older pulls go while the table is read. Rows that are compared with each
-    other are dealt by their keys, so neither a league nor a file fills a task.
+    Rows that are compared with each other are dealt by their keys, so neither a league nor a file
+    fills a task.
     """
     if pull_col not in df.columns:
         return df.dropDuplicates()
+    return deal_by_keys(latest_rows(df, league_col, pull_col)).dropDuplicates()
+
+
+def latest_rows(df: DataFrame, league_col: str = "league_key", pull_col: str = "pulled_at") -> DataFrame:
+    """Rows of each league's greatest `pulled_at`, with any repeats.
+
+    The per-league maximum is a map-side-combined aggregate with one small row per league, so it is
+    broadcast and rows of older pulls go while the table is read.
+    """
     latest = df.groupBy(league_col).agg(F.max(pull_col).alias(pull_col))
-    return deal_by_keys(df.join(F.broadcast(latest), [league_col, pull_col], "left_semi")).dropDuplicates()
+    return df.join(F.broadcast(latest), [league_col, pull_col], "left_semi")
 
 
 def deal_by_keys(df: DataFrame) -> DataFrame:

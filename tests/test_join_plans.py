@@ -41,3 +41,9 @@ def test_single_stats_are_never_shuffled(spark, data_root, name):
 def test_matchups_are_merged_with_their_week(spark, data_root):
     plan = plan_of(jobs.team_games(spark, data_root))
     assert re.search(r"SortMergeJoin \[league_key#\d+, week#", plan) and not re.search(r"BroadcastHashJoin \[league_key#\d+, week#", plan)
+
+
+def test_rescoring_compares_no_lists_of_stats(spark, data_root):
+    """Repeated player-weeks are dropped after scoring, when a row is small."""
+    plan = plan_of(jobs.what_if_scoring(spark, data_root))
+    assert "stats_hash#" in plan and not re.search(r"Aggregate\(keys=\[.*\bstats#", plan)
